@@ -23,7 +23,8 @@ from gavel.functions.columns import (
 BID_KEY = ["bid_ts", "trader_id", "vehicle_id"]
 
 
-def _bid_is_valid(ts_col: str, trader_col: str, vehicle_col: str, id_length: int):
+def bid_is_valid(ts_col: str, trader_col: str, vehicle_col: str, id_length: int = ID_LENGTH):
+    """True for a signed-digit 10-character time and two ids of ``id_length`` code points."""
     return is_epoch_text(ts_col) & has_length(trader_col, id_length) & has_length(vehicle_col, id_length)
 
 
@@ -40,7 +41,7 @@ def valid_bids(
     one row per valid input row, repeats kept. Invalid rows are dropped without
     error; :func:`rejected_bids` holds them.
     """
-    return raw.where(_bid_is_valid(ts_col, trader_col, vehicle_col, id_length)).select(
+    return raw.where(bid_is_valid(ts_col, trader_col, vehicle_col, id_length)).select(
         epoch_seconds(ts_col).alias("bid_ts"),
         F.col(trader_col).alias("trader_id"),
         F.col(vehicle_col).alias("vehicle_id"),

@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.columns import render_list
-from gavel.operators.cleaning import distinct_bids_from_raw, bridge_from_raw
+from gavel.operators.cleaning import bridge_from_raw, distinct_bids_from_raw
+from gavel.sources.workspace import ensure_checkpoint_dir
 
 DEFAULT_TOP_N = 20
 
@@ -54,7 +55,11 @@ def bids_by_category(distinct: DataFrame, pairs: DataFrame) -> DataFrame:
     a partition (``spark.sql.adaptive.skewJoin.enabled``). The scoring path
     does not use it: see :func:`category_scores`.
     """
-    return distinct.select("trader_id", "bid_value").join(pairs.select("trader_id", "category"), "trader_id")
+    return (
+        distinct.select("trader_id", "bid_value")
+        .join(pairs.select("trader_id", "category"), "trader_id")
+        .select("trader_id", "category", "bid_value")
+    )
 
 
 def category_scores(distinct: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -108,6 +113,7 @@ def number_within_groups(
     every tie), otherwise the numbering of equal rows is arbitrary.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bucketed = (

@@ -8,6 +8,7 @@ a fresh sub-folder, so runs never overwrite each other.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,17 +19,32 @@ class NoSharedFolderError(RuntimeError):
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder: ``spark.checkpoint.dir``, else the context's checkpoint dir."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder: ``spark.checkpoint.dir``, else the context's checkpoint dir.
+
+    Only a ``local`` master, whose executors share the driver's file system,
+    may run without one: it then gets a fresh temporary folder, set as the
+    context's checkpoint dir for the rest of the application. Any other master
+    must name a shared folder.
+    """
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise NoSharedFolderError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise NoSharedFolderError(
+                "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder shared by all executors"
+            )
+        folder = tempfile.mkdtemp(prefix="gavel-")
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_folder(spark))
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder path under the shared folder for one run."""
     return f"{shared_folder(spark)}/gavel-runs/{label}-{uuid.uuid4().hex}"

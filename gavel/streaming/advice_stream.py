@@ -29,11 +29,14 @@ HistoryReader = Callable[[], DataFrame]
 MAX_BROADCAST_SNAPSHOT_ROWS = 100_000
 
 
-def advise_batch(vehicles: DataFrame, history: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_SNAPSHOT_ROWS) -> DataFrame:
+def advise_batch(
+    vehicles: DataFrame, history: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_SNAPSHOT_ROWS
+) -> tuple[DataFrame, DataFrame]:
     """Advice ``value`` messages for one batch of parsed listings against the newest snapshot.
 
-    ``history`` should be freshly read. The snapshot's row count is checked
-    before it is broadcast.
+    ``history`` should be freshly read. The newest snapshot is cached for the
+    batch and its row count checked before it is broadcast; the caller
+    unpersists the returned snapshot frame once the messages are written.
     """
     latest = latest_snapshot(history).cache()
     rows = latest.count()
