@@ -70,3 +70,84 @@ def advice_as_of_message_time(spark: SparkSession, tables_dir: str) -> DataFrame
     return adv.as_of_advice(vehicles, _history(spark, tables_dir)).select(
         "kafka_partition", "msg_offset", "vehicle_id", "category", "processed_timestamp", "category_top_traders"
     )
+
+
+# Reference SQL (DuckDB dialect) over the ``vehicle_msgs`` and ``ranked_traders``
+# views. The payload is decoded from UTF-8 and must be one JSON object.
+
+_TEXT = "decode(value)"
+_OBJECT = f"coalesce(json_type(CASE WHEN json_valid({_TEXT}) THEN {_TEXT} END) = 'OBJECT', false)"
+
+
+def _vfield(key: str) -> str:
+    return f"json_extract_string(CASE WHEN {_OBJECT} THEN {_TEXT} END, '$.\"{key}\"')"
+
+
+VEHICLES_PARSED_SQL = f"""
+SELECT kafka_partition, msg_offset, {_vfield('vehicle_id')} AS vehicle_id, {_vfield('category')} AS category
+FROM vehicle_msgs
+"""
+
+_LATEST = """(SELECT category, category_top_traders FROM ranked_traders
+  WHERE processed_timestamp = (SELECT max(processed_timestamp) FROM ranked_traders))"""
+
+VEHICLE_ADVICE_SQL = f"""
+SELECT v.vehicle_id, l.category_top_traders
+FROM ({VEHICLES_PARSED_SQL}) v JOIN {_LATEST} l ON v.category = l.category
+"""
+
+ADVICE_MESSAGES_SQL = f"""
+SELECT CASE WHEN vehicle_id IS NULL
+            THEN CAST(json_object('category_top_traders', category_top_traders) AS VARCHAR)
+            ELSE CAST(json_object('vehicle_id', vehicle_id, 'category_top_traders', category_top_traders) AS VARCHAR)
+       END AS value
+FROM ({VEHICLE_ADVICE_SQL})
+"""
+
+UNADVISED_MESSAGES_SQL = f"""
+SELECT kafka_partition, msg_offset, {_vfield('vehicle_id')} AS vehicle_id, {_vfield('category')} AS category,
+       CASE WHEN NOT {_OBJECT} THEN 'unparsed' WHEN category IS NULL THEN 'no_category'
+            ELSE 'unranked_category' END AS reason
+FROM vehicle_msgs
+WHERE category IS NULL OR category NOT IN (SELECT category FROM {_LATEST})
+"""
+
+INVITATIONS_EXPLODED_SQL = f"""
+SELECT kafka_partition, msg_offset, vehicle_id, category,
+       CAST(generate_subscripts(items, 1) AS INTEGER) AS position, unnest(items) AS trader_id
+FROM (SELECT v.kafka_partition, v.msg_offset, v.vehicle_id, v.category,
+             CASE WHEN l.category_top_traders = '[]' THEN []
+                  ELSE string_split(l.category_top_traders[2:-2], ', ') END AS items
+      FROM ({VEHICLES_PARSED_SQL}) v JOIN {_LATEST} l ON v.category = l.category)
+"""
+
+TRADER_INVITATION_COUNTS_SQL = f"""
+SELECT trader_id, count(*) AS invitations, count(DISTINCT (kafka_partition, msg_offset)) AS listings,
+       count(DISTINCT category) AS categories
+FROM ({INVITATIONS_EXPLODED_SQL}) GROUP BY trader_id
+"""
+
+ADVICE_COUNTS_BY_CATEGORY_SQL = f"""
+SELECT v.category, count(*) AS messages,
+       count(*) FILTER (WHERE coalesce(l.n, 0) > 0) AS advised_messages,
+       CAST(sum(coalesce(l.n, 0)) AS BIGINT) AS advice_rows
+FROM ({VEHICLES_PARSED_SQL}) v
+LEFT JOIN (SELECT category, count(*) AS n FROM {_LATEST} GROUP BY category) l ON v.category = l.category
+GROUP BY v.category
+"""
+
+VEHICLE_MESSAGE_RESENDS_SQL = """
+SELECT decode(value) AS value, count(*) AS copies, min(msg_ts) AS first_ts, max(msg_ts) AS last_ts,
+       count(DISTINCT kafka_partition) AS partitions
+FROM vehicle_msgs WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2
+"""
+
+ADVICE_AS_OF_MESSAGE_TIME_SQL = f"""
+WITH v AS (SELECT kafka_partition, msg_offset, msg_ts, {_vfield('vehicle_id')} AS vehicle_id,
+                  {_vfield('category')} AS category FROM vehicle_msgs),
+s AS (SELECT v.kafka_partition, v.msg_offset, v.vehicle_id, v.category,
+             (SELECT max(processed_timestamp) FROM ranked_traders r WHERE r.processed_timestamp <= v.msg_ts) AS ts
+      FROM v)
+SELECT s.kafka_partition, s.msg_offset, s.vehicle_id, s.category, r.processed_timestamp, r.category_top_traders
+FROM s JOIN ranked_traders r ON r.processed_timestamp = s.ts AND r.category = s.category
+"""

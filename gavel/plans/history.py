@@ -47,3 +47,59 @@ def categories_missing_latest(spark: SparkSession, tables_dir: str) -> DataFrame
 def snapshot_duplicate_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run times holding a category more than once."""
     return sn.duplicate_categories(_history(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over the ``ranked_traders`` view.
+
+SNAPSHOT_LATEST_SQL = """
+SELECT category, category_top_traders, processed_timestamp FROM ranked_traders
+WHERE processed_timestamp = (SELECT max(processed_timestamp) FROM ranked_traders)
+"""
+
+SNAPSHOT_READY_SQL = """
+SELECT count(*) AS row_count, count(DISTINCT processed_timestamp) AS snapshot_count,
+       max(processed_timestamp) AS latest_processed_timestamp
+FROM ranked_traders
+"""
+
+HISTORY_LISTS_EXPLODED_SQL = """
+SELECT processed_timestamp, category, CAST(generate_subscripts(items, 1) AS INTEGER) AS position,
+       unnest(items) AS trader_id
+FROM (SELECT processed_timestamp, category,
+             CASE WHEN category_top_traders = '[]' THEN []
+                  ELSE string_split(category_top_traders[2:-2], ', ') END AS items
+      FROM ranked_traders)
+"""
+
+SNAPSHOT_DIFF_LATEST_SQL = f"""
+WITH t AS (SELECT DISTINCT processed_timestamp FROM ranked_traders ORDER BY 1 DESC LIMIT 2),
+e AS ({HISTORY_LISTS_EXPLODED_SQL}),
+o AS (SELECT category, trader_id, min(position) AS p FROM e
+      WHERE processed_timestamp = (SELECT min(processed_timestamp) FROM t) AND (SELECT count(*) FROM t) = 2
+      GROUP BY ALL),
+n AS (SELECT category, trader_id, min(position) AS p FROM e
+      WHERE processed_timestamp = (SELECT max(processed_timestamp) FROM t) AND (SELECT count(*) FROM t) = 2
+      GROUP BY ALL)
+SELECT coalesce(o.category, n.category) AS category, coalesce(o.trader_id, n.trader_id) AS trader_id,
+       o.p AS old_position, n.p AS new_position,
+       CASE WHEN o.p IS NULL THEN 'entered' WHEN n.p IS NULL THEN 'left' WHEN o.p = n.p THEN 'same'
+            ELSE 'moved' END AS change
+FROM o FULL OUTER JOIN n ON o.category = n.category AND o.trader_id = n.trader_id
+"""
+
+TRADER_SNAPSHOT_PRESENCE_SQL = f"""
+SELECT trader_id, category, count(DISTINCT processed_timestamp) AS snapshots, min(position) AS best_position,
+       min(processed_timestamp) AS first_seen, max(processed_timestamp) AS last_seen
+FROM ({HISTORY_LISTS_EXPLODED_SQL}) GROUP BY trader_id, category
+"""
+
+CATEGORIES_MISSING_LATEST_SQL = f"""
+SELECT category, max(processed_timestamp) AS last_seen FROM ranked_traders
+WHERE category NOT IN (SELECT category FROM ({SNAPSHOT_LATEST_SQL}))
+GROUP BY category
+"""
+
+SNAPSHOT_DUPLICATE_CATEGORIES_SQL = """
+SELECT processed_timestamp, category, count(*) AS row_count, count(DISTINCT category_top_traders) AS distinct_lists
+FROM ranked_traders GROUP BY processed_timestamp, category HAVING count(*) > 1
+"""

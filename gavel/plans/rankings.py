@@ -180,3 +180,149 @@ def category_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFram
     """Category spellings split by case or spaces, across trader records and listings."""
     vehicles = adv.parse_vehicles(read_table(spark, tables_dir, "vehicle_msgs"))
     return spelling_variants(_pairs(spark, tables_dir), vehicles)
+
+
+# Reference SQL (DuckDB dialect) stating what each report returns, over the
+# tables registered as views under their own names. The ranking joins bids to
+# categories before counting, as a check independent of the aggregate-first plan.
+
+VALID_BIDS_SQL = """
+SELECT CAST(bidding_timestamp AS BIGINT) AS bid_ts, trader_id, vehicle_id, CAST(1 AS INTEGER) AS bid_value
+FROM bids
+WHERE length(bidding_timestamp) = 10 AND regexp_full_match(bidding_timestamp, '[+-]?[0-9]+')
+  AND length(trader_id) = 36 AND length(vehicle_id) = 36
+"""
+
+REJECTED_BIDS_SQL = """
+SELECT bidding_timestamp, trader_id, vehicle_id,
+       CASE WHEN bidding_timestamp IS NULL OR length(bidding_timestamp) <> 10
+                 OR NOT regexp_full_match(bidding_timestamp, '[+-]?[0-9]+') THEN 'timestamp'
+            WHEN trader_id IS NULL OR length(trader_id) <> 36 THEN 'trader_id'
+            WHEN vehicle_id IS NULL OR length(vehicle_id) <> 36 THEN 'vehicle_id' END AS reason
+FROM bids
+WHERE reason IS NOT NULL
+"""
+
+DISTINCT_BIDS_SQL = f"SELECT DISTINCT * FROM ({VALID_BIDS_SQL})"
+
+VALID_TRADERS_SQL = """
+SELECT trader_id, name, specialised_categories FROM traders
+WHERE length(trader_id) = 36 AND length(specialised_categories) > 0
+"""
+
+TRADER_CATEGORIES_SQL = f"""
+SELECT trader_id, unnest(list_distinct(string_split(rtrim(specialised_categories, '/'), '/'))) AS category
+FROM ({VALID_TRADERS_SQL})
+WHERE rtrim(specialised_categories, '/') <> ''
+"""
+
+BRIDGE_SQL = f"SELECT DISTINCT trader_id, category FROM ({TRADER_CATEGORIES_SQL})"
+
+_WITH = f"WITH valid AS ({VALID_BIDS_SQL}), bids_d AS ({DISTINCT_BIDS_SQL}), pairs AS ({BRIDGE_SQL})\n"
+
+BID_VALUES_SQL = _WITH + "SELECT trader_id, bid_value FROM bids_d"
+
+DUPLICATE_BIDS_SQL = _WITH + """
+SELECT bid_ts, trader_id, vehicle_id, count(*) AS copies FROM valid
+GROUP BY bid_ts, trader_id, vehicle_id HAVING count(*) > 1
+"""
+
+TRADER_IDS_SQL = _WITH + "SELECT trader_id FROM pairs"
+
+BIDS_BY_CATEGORY_SQL = _WITH + """
+SELECT b.trader_id, p.category, b.bid_value FROM bids_d b JOIN pairs p ON b.trader_id = p.trader_id
+"""
+
+CATEGORY_SCORES_SQL = _WITH + """
+SELECT b.trader_id, p.category, CAST(count(*) AS BIGINT) AS category_value
+FROM bids_d b JOIN pairs p ON b.trader_id = p.trader_id
+GROUP BY b.trader_id, p.category
+"""
+
+TRADERS_RANKED_SQL = f"""
+SELECT trader_id, category, category_value,
+       CAST(row_number() OVER (PARTITION BY category ORDER BY category_value DESC, trader_id DESC) AS INTEGER)
+         AS trader_rank
+FROM ({CATEGORY_SCORES_SQL})
+"""
+
+TOP_CATEGORY_TRADERS_SQL = f"SELECT * FROM ({TRADERS_RANKED_SQL}) WHERE trader_rank <= 20"
+
+CATEGORY_LISTS_SQL = f"""
+SELECT category, '[' || string_agg(trader_id, ', ' ORDER BY trader_rank) || ']' AS category_top_traders
+FROM ({TOP_CATEGORY_TRADERS_SQL}) GROUP BY category
+"""
+
+TRADER_BID_TOTALS_SQL = _WITH + """
+SELECT b.trader_id, b.bid_count, CAST(coalesce(p.n, 0) AS BIGINT) AS category_count
+FROM (SELECT trader_id, count(*) AS bid_count FROM bids_d GROUP BY trader_id) b
+LEFT JOIN (SELECT trader_id, count(*) AS n FROM pairs GROUP BY trader_id) p ON b.trader_id = p.trader_id
+"""
+
+TOP_TRADERS_OVERALL_SQL = _WITH + """
+SELECT trader_id, bid_count,
+       CAST(row_number() OVER (ORDER BY bid_count DESC, trader_id DESC) AS INTEGER) AS overall_rank
+FROM (SELECT trader_id, count(*) AS bid_count FROM bids_d
+      WHERE trader_id IN (SELECT trader_id FROM pairs) GROUP BY trader_id)
+QUALIFY overall_rank <= 20
+"""
+
+TIES_AT_CUT_SQL = f"""
+WITH r AS ({TRADERS_RANKED_SQL}),
+cut AS (SELECT a.category, a.category_value AS tied_value FROM r a JOIN r b
+        ON a.category = b.category AND a.trader_rank = 20 AND b.trader_rank = 21
+        AND a.category_value = b.category_value)
+SELECT r.category, cut.tied_value, r.trader_id, r.trader_rank
+FROM r JOIN cut ON r.category = cut.category
+WHERE r.trader_rank <= 20 AND r.category_value = cut.tied_value
+"""
+
+RANK_WITHOUT_TOP_TRADER_SQL = f"""
+WITH bids_d AS ({DISTINCT_BIDS_SQL}), pairs_all AS ({BRIDGE_SQL}),
+x AS (SELECT trader_id FROM bids_d WHERE trader_id IN (SELECT trader_id FROM pairs_all)
+      GROUP BY trader_id ORDER BY count(*) DESC, trader_id DESC LIMIT 1),
+pairs AS (SELECT * FROM pairs_all WHERE trader_id NOT IN (SELECT trader_id FROM x)),
+scores AS (SELECT b.trader_id, p.category, CAST(count(*) AS BIGINT) AS category_value
+           FROM bids_d b JOIN pairs p ON b.trader_id = p.trader_id GROUP BY b.trader_id, p.category)
+SELECT trader_id, category, category_value,
+       CAST(row_number() OVER (PARTITION BY category ORDER BY category_value DESC, trader_id DESC) AS INTEGER)
+         AS trader_rank
+FROM scores QUALIFY trader_rank <= 20
+"""
+
+CATEGORY_SUMMARY_SQL = _WITH + """
+SELECT p.category, count(*) AS trader_count, count(b.bid_count) AS scored_count,
+       CAST(coalesce(sum(b.bid_count), 0) AS BIGINT) AS score_total, max(b.bid_count) AS top_value
+FROM pairs p LEFT JOIN (SELECT trader_id, count(*) AS bid_count FROM bids_d GROUP BY trader_id) b
+  ON p.trader_id = b.trader_id
+GROUP BY p.category
+"""
+
+BIDS_UNKNOWN_TRADER_SQL = _WITH + """
+SELECT * FROM bids_d WHERE trader_id NOT IN (SELECT trader_id FROM pairs)
+"""
+
+TRADERS_WITHOUT_BIDS_SQL = _WITH + """
+SELECT trader_id, count(*) AS category_count FROM pairs
+WHERE trader_id NOT IN (SELECT trader_id FROM bids_d) GROUP BY trader_id
+"""
+
+TRADER_CATEGORY_SETS_SQL = f"""
+WITH pairs AS ({BRIDGE_SQL})
+SELECT p.trader_id, list_sort(list(p.category)) AS categories, r.record_count
+FROM pairs p JOIN (SELECT trader_id, count(*) AS record_count FROM ({VALID_TRADERS_SQL}) GROUP BY trader_id) r
+  ON p.trader_id = r.trader_id
+GROUP BY p.trader_id, r.record_count
+"""
+
+CATEGORY_SPELLING_VARIANTS_SQL = f"""
+WITH pairs AS ({BRIDGE_SQL}),
+v AS (SELECT json_extract_string(CASE WHEN coalesce(json_type(CASE WHEN json_valid(decode(value)) THEN decode(value) END) = 'OBJECT', false)
+                  THEN decode(value) END, '$."category"') AS category FROM vehicle_msgs),
+s AS (SELECT category AS spelling, 'trader' AS side, count(*) AS occurrences FROM pairs GROUP BY category
+      UNION ALL
+      SELECT category, 'vehicle', count(*) FROM v WHERE category IS NOT NULL GROUP BY category),
+f AS (SELECT lower(trim(spelling, ' ')) AS normal_form, * FROM s)
+SELECT normal_form, side, spelling, occurrences FROM f
+WHERE normal_form IN (SELECT normal_form FROM f GROUP BY normal_form HAVING count(DISTINCT spelling) >= 2)
+"""

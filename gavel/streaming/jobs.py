@@ -76,3 +76,13 @@ def stream_advice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return running_advice_counts(spark, f"{run}/counts").where(F.col("advice_count") > 0)
+
+
+# Reference SQL (DuckDB dialect) for the per-category advice counter.
+
+STREAM_ADVICE_COUNTS_SQL = """
+WITH v AS (SELECT json_extract_string(CASE WHEN coalesce(json_type(CASE WHEN json_valid(decode(value)) THEN decode(value) END) = 'OBJECT', false)
+                       THEN decode(value) END, '$."category"') AS category FROM vehicle_msgs),
+l AS (SELECT category FROM ranked_traders WHERE processed_timestamp = (SELECT max(processed_timestamp) FROM ranked_traders))
+SELECT v.category, count(*) AS advice_count FROM v JOIN l ON v.category = l.category GROUP BY v.category
+"""
