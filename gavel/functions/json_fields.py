@@ -74,18 +74,22 @@ def is_json_object(text: Column | str) -> Column:
     return _single_object_check(text, _as_array_of_one(text, T.StructType([])))
 
 
-def json_object_fields(text: Column | str, fields: Sequence[str]) -> Column:
+def json_object_fields(text: Column | str, fields: Sequence[str], flag: str | None = None) -> Column:
     """Parse ``text`` as one JSON object into a struct of the given string fields.
 
     Lines that are not exactly one JSON object give a struct whose fields are
     all null (the struct itself is never null), matching a permissive reader's
-    row of nulls.
+    row of nulls. With ``flag`` the struct also holds a boolean field of that
+    name telling whether the text was one object, from the same parse.
     """
     text = _text(text)
     as_array = _as_array_of_one(text, string_schema(fields))
     valid = _single_object_check(text, as_array)
     parsed = as_array.getItem(0)
-    return F.struct(*[F.when(valid, parsed.getField(f)).alias(f) for f in fields])
+    members = [F.when(valid, parsed.getField(f)).alias(f) for f in fields]
+    if flag:
+        members.append(valid.alias(flag))
+    return F.struct(*members)
 
 
 def with_json_fields(df, fields: Sequence[str], text_col: str = "line", keep: Sequence[str] | None = None):

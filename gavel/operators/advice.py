@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.columns import list_items
-from gavel.functions.json_fields import is_json_object, json_object_fields
+from gavel.functions.json_fields import json_object_fields
 
 VEHICLE_FIELDS = ("vehicle_id", "category")
 MESSAGE_ID = ["kafka_partition", "msg_offset"]
@@ -30,11 +30,9 @@ def parse_vehicles(messages: DataFrame, keep=("kafka_partition", "msg_offset"),
     one JSON object.
     """
     text = F.col("value").cast("string")
-    fields = json_object_fields(text, VEHICLE_FIELDS)
-    cols = [F.col(c) for c in keep] + [fields.getField(f).alias(f) for f in VEHICLE_FIELDS]
-    if with_status:
-        cols.append(is_json_object(text).alias("parsed"))
-    return messages.select(*cols)
+    names = [*VEHICLE_FIELDS, "parsed"] if with_status else list(VEHICLE_FIELDS)
+    fields = json_object_fields(text, VEHICLE_FIELDS, flag="parsed" if with_status else None)
+    return messages.select(*keep, fields.alias("_p")).select(*keep, *[F.col("_p").getField(f).alias(f) for f in names])
 
 
 def match_latest(vehicles: DataFrame, latest: DataFrame) -> DataFrame:
