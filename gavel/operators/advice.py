@@ -140,31 +140,35 @@ def snapshot_intervals(history: DataFrame) -> DataFrame:
 def as_of_advice(vehicles: DataFrame, history: DataFrame) -> DataFrame:
     """Each listing with the rows of the newest snapshot not later than its ``msg_ts``.
 
-    An as-of join bucketed by day: every closed interval between two runs is
-    expanded to the days it touches, and a listing joins the intervals of its
-    own day on equality, then keeps the one containing its time. Listings after
-    the newest run match the open last interval through a join with its single
-    row. No listing is compared with more than the intervals of one day.
+    An as-of join bucketed by day, in one pass over the listings: every run
+    interval ``[run, next run)`` is expanded to the days it touches (the open
+    newest interval to its first day only), and a listing joins the intervals
+    of its own day on equality, then keeps the one containing its time.
+    Listings after the newest run's day are bucketed on that day, found with a
+    scalar subquery. No listing is compared with more than one day's intervals.
     """
     intervals = snapshot_intervals(history)
-    closed = intervals.where(F.col("valid_until").isNotNull()).select(
+    last_day = intervals.select(F.max(F.to_date("processed_timestamp"))).scalar()
+    expanded = intervals.select(
         "processed_timestamp",
         "valid_until",
         F.explode(
-            F.sequence(F.to_date("processed_timestamp"), F.to_date("valid_until"), F.expr("INTERVAL 1 DAY"))
+            F.sequence(
+                F.to_date("processed_timestamp"),
+                F.to_date(F.coalesce("valid_until", "processed_timestamp")),
+                F.expr("INTERVAL 1 DAY"),
+            )
         ).alias("_day"),
     )
-    open_last = intervals.where(F.col("valid_until").isNull()).select(
-        F.col("processed_timestamp").alias("_last_ts")
+    in_force = (F.col("processed_timestamp") <= F.col("msg_ts")) & (
+        F.col("valid_until").isNull() | (F.col("msg_ts") < F.col("valid_until"))
     )
-    by_day = vehicles.withColumn("_day", F.to_date("msg_ts"))
-    in_closed = by_day.join(closed, "_day").where(
-        (F.col("processed_timestamp") <= F.col("msg_ts")) & (F.col("msg_ts") < F.col("valid_until"))
-    ).select(*vehicles.columns, "processed_timestamp")
-    in_open = by_day.join(F.broadcast(open_last), F.col("msg_ts") >= F.col("_last_ts")).select(
-        *vehicles.columns, F.col("_last_ts").alias("processed_timestamp")
+    matched = (
+        vehicles.withColumn("_day", F.least(F.to_date("msg_ts"), last_day))
+        .join(expanded, "_day")
+        .where(in_force)
+        .select(*vehicles.columns, "processed_timestamp")
     )
-    matched = in_closed.unionByName(in_open)
     return matched.join(
         history.select("processed_timestamp", "category", "category_top_traders"),
         ["processed_timestamp", "category"],
