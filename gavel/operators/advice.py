@@ -173,3 +173,19 @@ def as_of_advice(vehicles: DataFrame, history: DataFrame) -> DataFrame:
         history.select("processed_timestamp", "category", "category_top_traders"),
         ["processed_timestamp", "category"],
     )
+
+
+def advice_staleness(as_of_rows: DataFrame) -> DataFrame:
+    """Per message partition: advised listings and how old the lists in force were.
+
+    ``as_of_rows`` are :func:`as_of_advice` rows (with ``msg_ts``). A listing's
+    lag is its message time minus the run time of the snapshot that advised it,
+    in whole seconds; a listing counts once however many rows matched it.
+    """
+    lag = F.unix_seconds("msg_ts") - F.unix_seconds("processed_timestamp")
+    per_listing = as_of_rows.select("kafka_partition", "msg_offset", lag.alias("lag")).distinct()
+    return per_listing.groupBy("kafka_partition").agg(
+        F.count(F.lit(1)).alias("advised_messages"),
+        F.max("lag").alias("max_lag_seconds"),
+        F.sum("lag").alias("total_lag_seconds"),
+    )

@@ -72,6 +72,12 @@ def advice_as_of_message_time(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def advice_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message partition: advised listings and the age of the lists that advised them."""
+    vehicles = adv.parse_vehicles(_messages(spark, tables_dir), keep=("kafka_partition", "msg_offset", "msg_ts"))
+    return adv.advice_staleness(adv.as_of_advice(vehicles, _history(spark, tables_dir)))
+
+
 # Reference SQL (DuckDB dialect) over the ``vehicle_msgs`` and ``ranked_traders``
 # views. The payload is decoded from UTF-8 and must be one JSON object.
 
@@ -151,3 +157,15 @@ s AS (SELECT v.kafka_partition, v.msg_offset, v.vehicle_id, v.category,
 SELECT s.kafka_partition, s.msg_offset, s.vehicle_id, s.category, r.processed_timestamp, r.category_top_traders
 FROM s JOIN ranked_traders r ON r.processed_timestamp = s.ts AND r.category = s.category
 """
+
+ADVICE_STALENESS_SQL = f"""
+WITH v AS (SELECT kafka_partition, msg_offset, msg_ts, {_vfield('category')} AS category FROM vehicle_msgs),
+s AS (SELECT v.*, (SELECT max(processed_timestamp) FROM ranked_traders r WHERE r.processed_timestamp <= v.msg_ts) AS ts
+      FROM v),
+m AS (SELECT DISTINCT s.kafka_partition, s.msg_offset,
+             epoch_us(s.msg_ts) // 1000000 - epoch_us(s.ts) // 1000000 AS lag
+      FROM s JOIN ranked_traders r ON r.processed_timestamp = s.ts AND r.category = s.category)
+SELECT kafka_partition, count(*) AS advised_messages, max(lag) AS max_lag_seconds,
+       CAST(sum(lag) AS BIGINT) AS total_lag_seconds
+FROM m GROUP BY kafka_partition
+"""
