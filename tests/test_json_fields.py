@@ -59,3 +59,30 @@ def test_bid_line_parsing_and_quarantine(spark):
         5: (None, None, None),
     }
     assert sorted(r.line_no for r in malformed_lines(df).collect()) == [4, 5]
+
+
+def test_reading_json_lines_files(spark, tmp_path):
+    from gavel.operators.cleaning import distinct_bids_from_raw
+    from gavel.sources.json_lines import read_bid_files, read_trader_files
+
+    # made-up batch files with one good line and two bad ones each
+    (tmp_path / "bids").mkdir()
+    (tmp_path / "bids" / "b1.json").write_text(
+        '{"bidding_timestamp":"1700000000","trader_id":"%s","vehicle_id":"%s","channel":"web"}\n'
+        "\n"
+        "<html>\n" % ("t" * 36, "v" * 36)
+    )
+    (tmp_path / "traders").mkdir()
+    (tmp_path / "traders" / "t1.json").write_text(
+        '{"trader_id":"%s","name":"made up","specialised_categories":"Van/"}\n'
+        '{"trader_id":"x","specialised_categories":}\n'
+        "[]\n" % ("t" * 36)
+    )
+    bids = read_bid_files(spark, str(tmp_path / "bids"))
+    assert bids.count() == 3
+    assert distinct_bids_from_raw(bids).count() == 1
+    assert bids.first().file_name.endswith("b1.json")
+    traders = read_trader_files(spark, str(tmp_path / "traders")).collect()
+    assert sorted((r.trader_id is None, r.specialised_categories) for r in traders) == [
+        (False, "Van/"), (True, None), (True, None)
+    ]
