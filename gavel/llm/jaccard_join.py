@@ -35,6 +35,7 @@ from gavel.llm.staging import staged
 SKETCH = 64
 SHARED = 30
 BIN_SHINGLES = 1 << 20
+FILTER_BITS = 1 << 23
 
 _SET_SCHEMA = "n long, high long, low long, sketch array<long>"
 
@@ -68,7 +69,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
     bins = _bins(classes, _blocks(classes, percent))
     links = (
-        docs.select("doc_id", "text").join(bins, F.col("doc_id") == F.col("first")).select("bin", "block", "doc_id", "text")
+        _likely_rows(docs.select("doc_id", "text"), bins).join(bins, F.col("doc_id") == F.col("first")).select("bin", "block", "doc_id", "text")
         .groupBy("bin").applyInPandas(lambda rows: _joined(rows, percent), "a long, b long")
     )
     groups = connected_components(links)
@@ -84,12 +85,13 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 def _blocks(classes: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of the sets that may have a partner."""
-    values = classes.select("first", "n", F.explode("sketch").alias("value"))
+    values = classes.select("first", F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("sets")).where("sets > 1")
     least = F.least(F.ceil(F.col("n") * percent / 100), F.lit(SHARED)).cast("int")
     shared = (
         values.join(common, "value")
-        .groupBy("first", "n").agg(F.array_sort(F.collect_list(F.struct("sets", "value"))).alias("rarest"))
+        .groupBy("first").agg(F.array_sort(F.collect_list(F.struct("sets", "value"))).alias("rarest"))
+        .join(classes.select("first", "n"), "first")
         .withColumn("spare", F.size("rarest") - least)
         .where("spare >= 0")
         .select("first", F.explode(F.slice("rarest", F.lit(1), F.col("spare") + 1)).alias("met"))
@@ -129,6 +131,28 @@ def _bins(classes: DataFrame, blocks: DataFrame) -> DataFrame:
     return whole.select("first", "block", "bin").unionByName(cut.select("first", "block", "bin"))
 
 
+def _likely_rows(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is in ``members.first``, and few others, found without moving a text.
+
+    The ids set bits in a bitmap of fixed size that is sent to every task; the
+    more members there are, the more other rows pass.
+    """
+    place = F.pmod(F.xxhash64("first"), F.lit(FILTER_BITS)) + 1
+    parts = members.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in parts.toLocalIterator():
+        bits = np.frombuffer(row["bits"], np.uint8)
+        bitmap[(row["part"] - 1) * len(bits) :][: len(bits)] = bits
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def likely(places: pd.Series) -> pd.Series:
+        return pd.Series((shared.value[places // 8] >> (places % 8).to_numpy()) & 1 == 1)
+
+    return docs.where(F.pandas_udf(likely, "boolean")(F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))))
+
+
 def _joined(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links that connect the similar texts of one bin."""
     sets = list(shingle_sets(rows["text"].tolist()))
