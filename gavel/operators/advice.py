@@ -55,7 +55,7 @@ def advice_messages(advice: DataFrame) -> DataFrame:
 
 def unadvised(vehicles_with_status: DataFrame, latest: DataFrame) -> DataFrame:
     """Listings matching no newest-snapshot row, with the first ``reason`` that applies."""
-    ranked = latest.select("category").distinct()
+    ranked = latest.select("category")
     reason = (
         F.when(~F.col("parsed"), "unparsed")
         .when(F.col("category").isNull(), "no_category")
@@ -84,12 +84,24 @@ def invitations(vehicles: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
-def invitation_counts(invites: DataFrame) -> DataFrame:
-    """Per trader: invitation rows, distinct listings and distinct categories."""
-    return invites.groupBy("trader_id").agg(
-        F.count(F.lit(1)).alias("invitations"),
-        F.countDistinct(*MESSAGE_ID).alias("listings"),
-        F.countDistinct("category").alias("categories"),
+def invitation_counts(vehicles: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per trader: invitation rows, distinct listings and distinct categories.
+
+    Equal to counting the rows of :func:`invitations`, for listings that each
+    occur once. Listings are counted per category before the lists are joined
+    to them, so the rows that are shuffled do not grow with the listings.
+    """
+    listed = vehicles.groupBy("category").agg(F.count(F.lit(1)).alias("listings"))
+    places = latest.select("category", F.explode(list_items("category_top_traders")).alias("trader_id"))
+    return (
+        places.groupBy("category", "trader_id").agg(F.count(F.lit(1)).alias("places"))
+        .join(listed, "category")
+        .groupBy("trader_id")
+        .agg(
+            F.sum(F.col("places") * F.col("listings")).alias("invitations"),
+            F.sum("listings").alias("listings"),
+            F.count(F.lit(1)).alias("categories"),
+        )
     )
 
 

@@ -188,6 +188,16 @@ def busiest_trader(distinct: DataFrame, pairs: DataFrame) -> DataFrame:
     return top_traders_overall(distinct, pairs, 1).select("trader_id")
 
 
+def rank_without_busiest(scores: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The top ``n`` per category once the trader with the highest score (ties: greatest id) is withdrawn.
+
+    ``scores`` are those of :func:`category_scores`; a trader's score is the same in all its categories.
+    """
+    order = F.struct("category_value", "trader_id")
+    busiest = scores.agg(F.max(order).alias("busiest")).select(F.col("busiest.trader_id").alias("trader_id"))
+    return rank_top_n(scores.join(F.broadcast(busiest), "trader_id", "left_anti"), n)
+
+
 def ties_at_cut(ranked: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Categories where the cut at ``n`` splits a tie, with the tied traders kept.
 
@@ -233,7 +243,8 @@ def traders_without_bids(distinct: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def bids_unknown_trader(distinct: DataFrame, pairs: DataFrame) -> DataFrame:
     """Distinct bids whose trader has no bridge row, so they never reach a ranking."""
-    known = pairs.select("trader_id").distinct()
+    # Without distinct() the bridge side is a plain shuffle, so a busy trader's join partition can be split.
+    known = pairs.select("trader_id")
     return distinct.join(known, "trader_id", "left_anti").select("bid_ts", "trader_id", "vehicle_id", "bid_value")
 
 
@@ -262,3 +273,29 @@ def trader_category_sets(valid: DataFrame, pairs: DataFrame) -> DataFrame:
 def without_traders(raw_traders: DataFrame, withdrawn: DataFrame) -> DataFrame:
     """Raw trader rows minus every row whose id equals one in ``withdrawn``; null ids stay."""
     return raw_traders.join(withdrawn.select("trader_id"), "trader_id", "left_anti").select(*raw_traders.columns)
+
+
+def bid_activity_by_day(distinct: DataFrame) -> DataFrame:
+    """``trader_id, bid_day, bid_count, running_total`` of distinct bids per UTC day.
+
+    Days are counted from the epoch, so the session's time zone has no part in them.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("bid_ts") / 86400).cast("int"))
+    days = distinct.groupBy("trader_id", day.alias("bid_day")).agg(F.count(F.lit(1)).alias("bid_count"))
+    so_far = Window.partitionBy("trader_id").orderBy("bid_day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("running_total", F.sum("bid_count").over(so_far))
+
+
+def vehicle_category_scores(distinct: DataFrame, pairs: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """``trader_id, category, category_value``: a trader's distinct bids on vehicles of a category it specialises in.
+
+    ``vehicles`` holds ``vehicle_id, category`` records, repeats allowed. Bids are
+    counted per trader and vehicle category before the join with the traders' own
+    categories, so no busy trader's bids meet in one task.
+    """
+    kinds = vehicles.select("vehicle_id", "category").where("vehicle_id is not null and category is not null").distinct()
+    counts = (
+        distinct.select("trader_id", "vehicle_id").join(kinds, "vehicle_id")
+        .groupBy("trader_id", "category").agg(F.count(F.lit(1)).alias("category_value"))
+    )
+    return counts.join(pairs.select("trader_id", "category"), ["trader_id", "category"], "left_semi")

@@ -146,3 +146,31 @@ def duplicate_categories(history: DataFrame) -> DataFrame:
         )
         .where(F.col("row_count") > 1)
     )
+
+
+def rank_trend(history: DataFrame) -> DataFrame:
+    """Position of every listed trader in each snapshot beside its position in the snapshot before.
+
+    Returns ``category, trader_id, processed_timestamp, position,
+    previous_position, change``; a trader that is no longer listed gives one row
+    without a position. Snapshots are numbered table-wide, one row for each run
+    time, and every position also goes to the next snapshot as its previous one.
+    """
+    runs = history.select("processed_timestamp").distinct()
+    in_order = Window.orderBy("processed_timestamp")
+    runs = runs.withColumn("next_timestamp", F.lead("processed_timestamp").over(in_order))
+    listed = exploded_lists(history).groupBy("category", "trader_id", "processed_timestamp").agg(F.min("position").alias("at"))
+    now = F.struct("processed_timestamp", F.col("at").alias("position"), F.lit(None).cast("int").alias("previous"))
+    then = F.struct(F.col("next_timestamp").alias("processed_timestamp"), F.lit(None).cast("int").alias("position"), F.col("at").alias("previous"))
+    both = listed.join(F.broadcast(runs), "processed_timestamp").select("category", "trader_id", F.explode(F.array(now, then)).alias("run"))
+    rows = both.where("run.processed_timestamp is not null").groupBy("category", "trader_id", "run.processed_timestamp").agg(
+        F.max("run.position").alias("position"), F.max("run.previous").alias("previous_position")
+    )
+    change = (
+        F.when(F.col("previous_position").isNull(), "entered")
+        .when(F.col("position").isNull(), "left")
+        .when(F.col("position") < F.col("previous_position"), "up")
+        .when(F.col("position") > F.col("previous_position"), "down")
+        .otherwise("same")
+    )
+    return rows.withColumn("change", change)

@@ -51,7 +51,7 @@ def invitations_exploded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trader_invitation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trader: invitations, listings and categories under the lists in force."""
-    return adv.invitation_counts(invitations_exploded(spark, tables_dir))
+    return adv.invitation_counts(vehicles_parsed(spark, tables_dir), _latest(spark, tables_dir))
 
 
 def advice_counts_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:

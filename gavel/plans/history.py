@@ -34,6 +34,11 @@ def snapshot_diff_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sn.diff_latest(_history(spark, tables_dir))
 
 
+def trader_rank_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trader's list position in each snapshot, and whether it rose or fell since the one before."""
+    return sn.rank_trend(_history(spark, tables_dir))
+
+
 def trader_snapshot_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trader and category: how often and how high it was listed."""
     return sn.presence(_history(spark, tables_dir))

@@ -121,9 +121,19 @@ def ties_at_cut(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFra
 
 def rank_without_top_trader(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
     """The top ``n`` per category after withdrawing the busiest trader's records."""
-    traders = _traders(spark, tables_dir)
-    busiest = rk.busiest_trader(_distinct(spark, tables_dir), cl.bridge_from_raw(traders))
-    return rk.top_category_traders(_bids(spark, tables_dir), rk.without_traders(traders, busiest), n)
+    return rk.rank_without_busiest(category_scores(spark, tables_dir), n)
+
+
+def bid_activity_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct valid bids per trader and UTC day, with the trader's running total, to explain scores and spot bursts."""
+    return rk.bid_activity_by_day(_distinct(spark, tables_dir))
+
+
+def top_traders_by_vehicle_category(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
+    """The top ``n`` traders per category by their bids on vehicles of that category."""
+    vehicles = read_table(spark, tables_dir, "auctioned_vehicles")
+    scores = rk.vehicle_category_scores(_distinct(spark, tables_dir), _pairs(spark, tables_dir), vehicles)
+    return rk.rank_top_n(scores, n)
 
 
 def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def read_staging(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> D
 
 def replace_staging(lists: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     """Overwrite the staging table with this run's ``category, category_top_traders`` rows."""
-    lists.select("category", "category_top_traders").coalesce(1).write.mode("overwrite").format(fmt).save(path)
+    lists.select("category", "category_top_traders").write.mode("overwrite").format(fmt).save(path)
 
 
 def run_time_seconds(run_time: datetime | int) -> int:

@@ -57,17 +57,14 @@ def file_vehicle_stream(
     spark: SparkSession,
     folder: str,
     topic: str = VEHICLE_TOPIC,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the Parquet message files landing in ``folder``, keeping messages of ``topic``.
 
-    ``file_glob`` restricts the files read (for example one table file among
-    others); new matching files are picked up by later micro-batches.
+    ``folder`` may be a path pattern; new matching files are picked up by later
+    micro-batches.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder).where(F.col("topic") == topic).select(*MESSAGE_COLUMNS)

@@ -23,25 +23,17 @@ from gavel.streaming.sinks import BatchWriter
 
 HistoryReader = Callable[[], DataFrame]
 
-# The newest snapshot holds one row per category of one run. It is broadcast
-# to the micro-batch only when it is at most this many rows; larger ones are
-# joined with a shuffle.
-MAX_BROADCAST_SNAPSHOT_ROWS = 100_000
 
-
-def advise_batch(
-    vehicles: DataFrame, history: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_SNAPSHOT_ROWS
-) -> tuple[DataFrame, DataFrame]:
+def advise_batch(vehicles: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Advice ``value`` messages for one batch of parsed listings against the newest snapshot.
 
     ``history`` should be freshly read. The newest snapshot is cached for the
-    batch and its row count checked before it is broadcast; the caller
+    batch, so its size in bytes is known when the join is planned; the caller
     unpersists the returned snapshot frame once the messages are written.
     """
     latest = latest_snapshot(history).cache()
-    rows = latest.count()
-    side = F.broadcast(latest) if rows <= max_broadcast_rows else latest
-    return advice_messages(vehicle_advice(vehicles, side)), latest
+    latest.count()
+    return advice_messages(vehicle_advice(vehicles, latest)), latest
 
 
 def start_advice_stream(
@@ -51,7 +43,6 @@ def start_advice_stream(
     checkpoint_location: str,
     trigger: dict | None = None,
     query_name: str | None = None,
-    max_broadcast_rows: int = MAX_BROADCAST_SNAPSHOT_ROWS,
 ) -> StreamingQuery:
     """Start the advice stream over a message frame (see :mod:`gavel.sources.vehicle_stream`).
 
@@ -63,7 +54,7 @@ def start_advice_stream(
     vehicles = parse_vehicles(messages, keep=("kafka_partition", "msg_offset"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        out, latest = advise_batch(batch, read_history(), max_broadcast_rows)
+        out, latest = advise_batch(batch, read_history())
         try:
             write_batch(out, batch_id)
         finally:
@@ -77,28 +68,31 @@ def start_advice_stream(
     return writer.outputMode("append").start()
 
 
-def advice_count_writer(path: str, read_history: HistoryReader, max_broadcast_rows: int = MAX_BROADCAST_SNAPSHOT_ROWS):
-    """A batch writer adding each micro-batch's advice messages per category to ``path``.
+COUNT_SCHEMA = "category STRING, advice_count BIGINT, upto BIGINT"
+
 
-    Each batch writes its own ``batch_id`` partition of per-category counts
-    (replaced on replay); :func:`running_advice_counts` sums them. The monitoring
-    table is therefore current after every micro-batch and exact after restarts.
+def advice_count_writer(path: str, read_history: HistoryReader):
+    """A batch writer keeping the advice messages per category in ``path``, which belongs to one checkpoint.
+
+    Two slots take turns: a batch adds its counts to the totals up to the batch
+    before it and overwrites the other slot. The table stays two rows per
+    category at most, and a replayed batch starts from the same totals again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_snapshot(read_history()).cache()
-        rows = latest.count()
-        side = F.broadcast(latest) if rows <= max_broadcast_rows else latest
-        try:
-            counts = (
-                batch.join(side.select("category"), "category")
-                .groupBy("category")
-                .agg(F.count(F.lit(1)).alias("advice_count"))
-                .withColumn("batch_id", F.lit(int(batch_id)))
-            )
-            counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
-        finally:
-            latest.unpersist()
+        spark = batch.sparkSession
+        counts = (
+            batch.join(latest_snapshot(read_history()).select("category"), "category")
+            .groupBy("category")
+            .agg(F.count(F.lit(1)).alias("advice_count"))
+        )
+        if batch_id > 0:
+            before = spark.read.schema(COUNT_SCHEMA).parquet(f"{path}/slot={(batch_id - 1) % 2}")
+            counts = counts.unionByName(before.select("category", "advice_count"))
+        totals = counts.groupBy("category").agg(F.sum("advice_count").alias("advice_count"))
+        totals.withColumn("upto", F.lit(int(batch_id)).cast("long")).write.mode("overwrite").parquet(
+            f"{path}/slot={batch_id % 2}"
+        )
 
     return write
 
@@ -125,9 +119,5 @@ def start_advice_count_stream(
 
 def running_advice_counts(spark, counts_path: str) -> DataFrame:
     """``category, advice_count``: advice messages per category over all batches so far."""
-    return (
-        spark.read.schema("category STRING, advice_count BIGINT, batch_id BIGINT")
-        .parquet(counts_path)
-        .groupBy("category")
-        .agg(F.sum("advice_count").alias("advice_count"))
-    )
+    totals = spark.read.schema(COUNT_SCHEMA).parquet(counts_path)
+    return totals.groupBy("category").agg(F.max_by("advice_count", "upto").alias("advice_count"))

@@ -11,7 +11,6 @@ with a Kafka source and writer instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gavel.operators.advice import parse_vehicles
 from gavel.sources.history_store import read_history
@@ -25,7 +24,8 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return file_vehicle_stream(spark, tables_dir, file_glob="vehicle_msgs.parquet")
+    """Stream the table, be it one file or a folder of files: as a pattern, its path may name either."""
+    return file_vehicle_stream(spark, table_path(tables_dir, "vehicle_msgs")[:-1] + "[t]")
 
 
 def read_sink_values(spark: SparkSession, sink_path: str) -> DataFrame:
@@ -75,7 +75,7 @@ def stream_advice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         trigger=AVAILABLE_NOW,
     )
     query.awaitTermination()
-    return running_advice_counts(spark, f"{run}/counts").where(F.col("advice_count") > 0)
+    return running_advice_counts(spark, f"{run}/counts")
 
 
 # Reference SQL (DuckDB dialect) for the per-category advice counter.

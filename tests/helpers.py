@@ -5,15 +5,6 @@ from __future__ import annotations
 BID_SCHEMA = "bidding_timestamp STRING, trader_id STRING, vehicle_id STRING"
 TRADER_SCHEMA = "trader_id STRING, name STRING, specialised_categories STRING"
 
-# Three made-up trader ids that sort as B < A < C, so the tie case is decided by the id.
-A = "162d8c4e-0000-4000-8000-00000000000a"
-B = "0e8b6f12-0000-4000-8000-00000000000b"
-C = "202d1a9b-0000-4000-8000-00000000000c"
-V1 = "aaaaaaaa-0000-4000-8000-000000000001"
-V2 = "aaaaaaaa-0000-4000-8000-000000000002"
-V3 = "aaaaaaaa-0000-4000-8000-000000000003"
-
-
 def bids(spark, rows):
     return spark.createDataFrame(rows, BID_SCHEMA)
 
@@ -28,3 +19,13 @@ def ranking_rows(df):
 
 def uid(i: int, prefix: str = "00000000") -> str:
     return f"{prefix}-0000-4000-8000-{i:012d}"
+
+
+# Made-up bidders, in ascending order of their ids, and vehicles.
+QUIET, STEADY, BUSY, NEW = (uid(i) for i in (310, 420, 530, 640))
+CARS = [uid(i, "cafe0000") for i in range(8)]
+
+
+def bids_on(trader: str, cars: int, first: int = 1710000000) -> list[tuple[str, str, str]]:
+    """One bid of ``trader`` on each of the first ``cars`` vehicles, a minute apart."""
+    return [(str(first + 60 * i), trader, CARS[i]) for i in range(cars)]

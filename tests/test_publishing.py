@@ -9,7 +9,7 @@ from gavel.operators import snapshots as sn
 from gavel.plans import publishing as pub
 from gavel.sources import history_store as hs
 from gavel.sources.workspace import new_run_folder
-from tests.helpers import A, B, V1, V2, V3, bids, traders
+from tests.helpers import BUSY, STEADY, bids, bids_on, traders
 
 T1 = datetime(2024, 7, 1, tzinfo=timezone.utc)
 T2 = datetime(2024, 7, 1, 12, tzinfo=timezone.utc)
@@ -21,8 +21,8 @@ def _paths(spark):
 
 
 def _inputs(spark):
-    b = bids(spark, [("1700000000", A, V1), ("1700000100", A, V2), ("1700000200", B, V3)])
-    t = traders(spark, [(A, "Compact"), (B, "Station/Coupe")])
+    b = bids(spark, bids_on(STEADY, 1) + bids_on(BUSY, 4))
+    t = traders(spark, [(STEADY, "Cabrio/SUV/Pickup"), (BUSY, "SUV")])
     return b, t
 
 
@@ -30,15 +30,15 @@ def test_two_publishes_leave_two_snapshots_and_only_the_second_is_served(spark):
     history, staging = _paths(spark)
     b, t = _inputs(spark)
     assert pub.publish_rankings(spark, b, t, history, staging, T1)
-    t2 = traders(spark, [(A, "Compact"), (B, "Station")])
+    t2 = traders(spark, [(STEADY, "Cabrio"), (BUSY, "SUV")])
     assert pub.publish_rankings(spark, b, t2, history, staging, T2)
     stored = hs.read_history(spark, history)
     assert stored.count() == 5
     assert sn.readiness(stored).first()["snapshot_count"] == 2
     latest = sorted((r.category, r.category_top_traders) for r in sn.latest_snapshot(stored).collect())
-    assert latest == [("Compact", f"[{A}]"), ("Station", f"[{B}]")]
-    assert [r.category for r in sn.categories_missing_latest(stored).collect()] == ["Coupe"]
-    assert sorted(r.category for r in hs.read_staging(spark, staging).collect()) == ["Compact", "Station"]
+    assert latest == [("Cabrio", f"[{STEADY}]"), ("SUV", f"[{BUSY}]")]
+    assert [r.category for r in sn.categories_missing_latest(stored).collect()] == ["Pickup"]
+    assert sorted(r.category for r in hs.read_staging(spark, staging).collect()) == ["Cabrio", "SUV"]
 
 
 def test_run_time_not_later_than_stored_fails_and_appends_nothing(spark):
@@ -56,7 +56,7 @@ def test_empty_ranking_appends_nothing(spark):
     history, staging = _paths(spark)
     b, t = _inputs(spark)
     pub.publish_rankings(spark, b, t, history, staging, T1)
-    empty_traders = traders(spark, [(A, None)])
+    empty_traders = traders(spark, [(BUSY, None)])
     assert not pub.publish_rankings(spark, b, empty_traders, history, staging, T2)
     stored = hs.read_history(spark, history)
     assert stored.count() == 3
@@ -89,3 +89,20 @@ def test_each_snapshot_adds_one_file(spark):
     pub.publish_rankings(spark, b, t, history, staging, T1)
     added = set(spark.read.parquet(history).inputFiles()) - before
     assert len(added) == 1
+
+
+def test_trend_follows_positions_over_all_snapshots(spark):
+    times = [datetime(2024, 7, day, tzinfo=timezone.utc) for day in (1, 2, 3)]
+    rows = [("SUV", "[p, q]", times[0]), ("SUV", "[q, p]", times[1]), ("Van", "[p]", times[1]), ("Van", "[p]", times[2])]
+    history = spark.createDataFrame(rows, hs.HISTORY_SCHEMA)
+    trend = sn.rank_trend(history).orderBy("category", "trader_id", "processed_timestamp").collect()
+    assert [(r.category, r.trader_id, r.position, r.previous_position, r.change) for r in trend] == [
+        ("SUV", "p", 1, None, "entered"),
+        ("SUV", "p", 2, 1, "down"),
+        ("SUV", "p", None, 2, "left"),
+        ("SUV", "q", 2, None, "entered"),
+        ("SUV", "q", 1, 2, "up"),
+        ("SUV", "q", None, 1, "left"),
+        ("Van", "p", 1, None, "entered"),
+        ("Van", "p", 1, 1, "same"),
+    ]

@@ -1,107 +1,112 @@
-"""The ranking job on small hand-made inputs: the classic scenarios and the edge cases."""
+"""The ranking job on small made-up auctions, and the rules for dirty records."""
 
 from gavel.operators import cleaning as cl
 from gavel.operators import ranking as rk
-from tests.helpers import A, B, C, V1, V2, V3, bids, ranking_rows, traders, uid
+from tests.helpers import BUSY, CARS, NEW, QUIET, STEADY, bids, bids_on, ranking_rows, traders, uid
 
-SIMPLE_BIDS = [("1700000000", A, V1), ("1700000100", A, V2), ("1700000200", B, V3)]
-SIMPLE_TRADERS = [(A, "Compact"), (B, "Station/Coupe")]
+# Five bids of one trader and two each of two others, who are tied where they meet.
+AUCTION_BIDS = bids_on(BUSY, 5) + bids_on(STEADY, 2) + bids_on(QUIET, 2)
+AUCTION_TRADERS = [(QUIET, "Cabrio"), (STEADY, "SUV/Cabrio"), (BUSY, "SUV/Pickup")]
+AUCTION_RANKING = [
+    (QUIET, "Cabrio", 2, 2),
+    (STEADY, "Cabrio", 2, 1),
+    (STEADY, "SUV", 2, 2),
+    (BUSY, "Pickup", 5, 1),
+    (BUSY, "SUV", 5, 1),
+]
 
 
-def test_simple_bids_give_three_rows(spark):
-    assert cl.distinct_bids_from_raw(bids(spark, SIMPLE_BIDS)).count() == 3
+def _ranking(spark, bid_rows, trader_rows):
+    return ranking_rows(rk.top_category_traders(bids(spark, bid_rows), traders(spark, trader_rows)))
 
 
-def test_simple_traders_give_three_pairs(spark):
-    assert cl.bridge_from_raw(traders(spark, SIMPLE_TRADERS)).count() == 3
+def test_ranks_follow_scores_and_ties_go_to_the_greater_id(spark):
+    assert _ranking(spark, AUCTION_BIDS, AUCTION_TRADERS) == AUCTION_RANKING
 
 
-def test_duplicated_bids_count_once(spark):
-    assert cl.distinct_bids_from_raw(bids(spark, SIMPLE_BIDS + [SIMPLE_BIDS[1]])).count() == 3
+def test_repeated_records_change_nothing(spark):
+    repeated_bids = AUCTION_BIDS + AUCTION_BIDS[3:8] + AUCTION_BIDS[:1] * 4
+    repeated_traders = AUCTION_TRADERS + AUCTION_TRADERS[1:] * 2
+    assert cl.distinct_bids_from_raw(bids(spark, repeated_bids)).count() == 9
+    assert cl.bridge_from_raw(traders(spark, repeated_traders)).count() == 5
+    assert _ranking(spark, repeated_bids, repeated_traders) == AUCTION_RANKING
 
 
-def test_duplicated_traders_give_same_pairs(spark):
-    dup = SIMPLE_TRADERS * 2 + [SIMPLE_TRADERS[1]] * 2
-    assert cl.bridge_from_raw(traders(spark, dup)).count() == 3
+def test_records_with_missing_fields_are_left_out(spark):
+    holes = [(None, BUSY, CARS[6]), ("1710009000", None, CARS[6]), ("1710009000", BUSY, None), (None, None, None)]
+    nameless = [(NEW, None), (None, "SUV"), (None, None)]
+    assert cl.distinct_bids_from_raw(bids(spark, holes)).count() == 0
+    assert cl.bridge_from_raw(traders(spark, nameless)).count() == 0
+    assert _ranking(spark, AUCTION_BIDS + holes, AUCTION_TRADERS + nameless) == AUCTION_RANKING
+    assert _ranking(spark, AUCTION_BIDS, nameless) == []
 
 
-def test_broken_bids_give_nothing(spark):
-    broken = [(None, A, V1), ("1700000000", None, V1), ("1700000000", A, None), (None, None, None)]
-    assert cl.distinct_bids_from_raw(bids(spark, broken)).count() == 0
-
-
-def test_broken_traders_give_nothing(spark):
-    assert cl.bridge_from_raw(traders(spark, [(A, None), (None, "Compact"), (None, None)])).count() == 0
-
-
-def test_simple_ranking(spark):
-    got = ranking_rows(rk.top_category_traders(bids(spark, SIMPLE_BIDS), traders(spark, SIMPLE_TRADERS)))
-    assert got == sorted([(A, "Compact", 2, 1), (B, "Station", 1, 1), (B, "Coupe", 1, 1)])
-
-
-def test_collision_ranking_breaks_tie_by_greater_id(spark):
-    b = [("1700000000", A, V1), ("1700000100", B, V2), ("1700000200", C, V3)]
-    t = [(A, "Compact"), (C, "Compact"), (B, "Station/Coupe")]
-    got = ranking_rows(rk.top_category_traders(bids(spark, b), traders(spark, t)))
-    assert got == sorted([(C, "Compact", 1, 1), (A, "Compact", 1, 2), (B, "Station", 1, 1), (B, "Coupe", 1, 1)])
-
-
-def test_duplicated_inputs_rank_like_simple(spark):
-    dup_bids = SIMPLE_BIDS + SIMPLE_BIDS[:1]
-    dup_traders = SIMPLE_TRADERS * 3
-    got = ranking_rows(rk.top_category_traders(bids(spark, dup_bids), traders(spark, dup_traders)))
-    assert got == ranking_rows(rk.top_category_traders(bids(spark, SIMPLE_BIDS), traders(spark, SIMPLE_TRADERS)))
+def test_bids_per_day_and_running_total(spark):
+    rows = [(str(t), BUSY, CARS[0]) for t in (1710028799, 1710028800, 1710028801, 1710201600)] + [("-000000001", QUIET, CARS[1])]
+    days = rk.bid_activity_by_day(cl.distinct_bids_from_raw(bids(spark, rows))).orderBy("trader_id", "bid_day").collect()
+    assert [(r.trader_id, str(r.bid_day), r.bid_count, r.running_total) for r in days] == [
+        (QUIET, "1969-12-31", 1, 1),
+        (BUSY, "2024-03-09", 1, 1),
+        (BUSY, "2024-03-10", 2, 3),
+        (BUSY, "2024-03-12", 1, 4),
+    ]
 
 
-def test_broken_traders_give_empty_ranking(spark):
-    assert rk.top_category_traders(bids(spark, SIMPLE_BIDS), traders(spark, [(A, None)])).count() == 0
+def test_scores_by_vehicle_category_need_a_bid_in_that_category(spark):
+    vehicles = [(CARS[0], "SUV"), (CARS[0], "SUV"), (CARS[1], "SUV"), (CARS[1], "Pickup"), (CARS[2], None), (CARS[3], "Cabrio")]
+    scores = rk.vehicle_category_scores(
+        cl.distinct_bids_from_raw(bids(spark, AUCTION_BIDS)),
+        cl.bridge_from_raw(traders(spark, AUCTION_TRADERS)),
+        spark.createDataFrame(vehicles, "vehicle_id STRING, category STRING"),
+    )
+    assert sorted(map(tuple, scores.collect())) == [(STEADY, "SUV", 2), (BUSY, "Pickup", 1), (BUSY, "SUV", 2)]
 
 
 def test_timestamp_rules(spark):
     rows = [
-        ("123456789", A, V1),  # nine digits
-        ("1234567890123", A, V1),  # milliseconds
-        ("abcdefghij", A, V1),
-        ("1234567.89", A, V1),
-        (" 712345678", A, V1),  # a space before nine digits
-        ("712345678\n", A, V1),  # a trailing line break
-        ("+712345678", A, V1),
-        ("0712345678", A, V2),
-        ("-712345678", A, V3),
-        ("1700000000", A[:-1], V1),  # 35-character id
-        ("1700000000", A + "x", V1),  # 37-character id
+        ("123456789", BUSY, CARS[0]),  # nine digits
+        ("1234567890123", BUSY, CARS[0]),  # milliseconds
+        ("abcdefghij", BUSY, CARS[0]),
+        ("1234567.89", BUSY, CARS[0]),
+        (" 712345678", BUSY, CARS[0]),  # a space before nine digits
+        ("712345678\n", BUSY, CARS[0]),  # a trailing line break
+        ("+712345678", BUSY, CARS[0]),
+        ("0712345678", BUSY, CARS[1]),
+        ("-712345678", BUSY, CARS[2]),
+        ("1700000000", BUSY[:-1], CARS[0]),  # 35-character id
+        ("1700000000", BUSY + "x", CARS[0]),  # 37-character id
     ]
     valid = cl.valid_bids(bids(spark, rows)).collect()
     assert sorted((r.bid_ts, r.vehicle_id) for r in valid) == sorted(
-        [(712345678, V1), (712345678, V2), (-712345678, V3)]
+        [(712345678, CARS[0]), (712345678, CARS[1]), (-712345678, CARS[2])]
     )
     reasons = [r.reason for r in cl.rejected_bids(bids(spark, rows)).collect()]
     assert reasons.count("timestamp") == 6 and reasons.count("trader_id") == 2
 
 
 def test_signed_and_zero_padded_times_are_one_bid(spark):
-    rows = [("+712345678", A, V1), ("0712345678", A, V1)]
+    rows = [("+712345678", BUSY, CARS[0]), ("0712345678", BUSY, CARS[0])]
     assert cl.distinct_bids_from_raw(bids(spark, rows)).count() == 1
     assert [r.copies for r in cl.duplicate_bids(cl.valid_bids(bids(spark, rows))).collect()] == [2]
 
 
 def test_same_trader_and_vehicle_in_different_seconds_are_two_bids(spark):
-    rows = [("1700000000", A, V1), ("1700000001", A, V1)]
+    rows = [("1700000000", BUSY, CARS[0]), ("1700000001", BUSY, CARS[0])]
     assert cl.distinct_bids_from_raw(bids(spark, rows)).count() == 2
 
 
 def test_non_uuid_id_of_right_length_is_kept(spark):
     odd_id = "x" * 36
-    assert cl.valid_bids(bids(spark, [("1700000000", odd_id, V1)])).count() == 1
+    assert cl.valid_bids(bids(spark, [("1700000000", odd_id, CARS[0])])).count() == 1
 
 
 def test_emoji_counts_as_one_character(spark):
-    emoji_id = A[:-1] + "\U0001F600"
-    assert cl.valid_bids(bids(spark, [("1700000000", emoji_id, V1)])).count() == 1
+    emoji_id = BUSY[:-1] + "\U0001F600"
+    assert cl.valid_bids(bids(spark, [("1700000000", emoji_id, CARS[0])])).count() == 1
 
 
 def _categories(spark, text):
-    return sorted(r.category for r in cl.trader_categories(cl.valid_traders(traders(spark, [(A, text)]))).collect())
+    return sorted(r.category for r in cl.trader_categories(cl.valid_traders(traders(spark, [(BUSY, text)]))).collect())
 
 
 def test_category_splitting(spark):
@@ -118,7 +123,7 @@ def test_category_splitting(spark):
 
 
 def test_categories_union_across_records(spark):
-    pairs = cl.bridge_from_raw(traders(spark, [(A, "X"), (A, "Y")]))
+    pairs = cl.bridge_from_raw(traders(spark, [(BUSY, "X"), (BUSY, "Y")]))
     assert sorted(r.category for r in pairs.collect()) == ["X", "Y"]
 
 
@@ -128,7 +133,7 @@ def test_highest_score_first_and_exact_cut(spark):
     for i in range(1, 11):
         t = uid(i)
         trs.append((t, "Van"))
-        rows += [(str(1700000000 + k), t, V1) for k in range(i)]
+        rows += [(str(1700000000 + k), t, CARS[0]) for k in range(i)]
     top = rk.top_category_traders(bids(spark, rows), traders(spark, trs), 3).orderBy("trader_rank").collect()
     assert [(r.trader_id, r.category_value, r.trader_rank) for r in top] == [
         (uid(10), 10, 1),
@@ -138,7 +143,7 @@ def test_highest_score_first_and_exact_cut(spark):
 
 
 def test_tie_across_the_cut_keeps_exactly_n_and_greater_ids(spark):
-    rows = [("1700000000", uid(i), V1) for i in range(5)]
+    rows = [("1700000000", uid(i), CARS[0]) for i in range(5)]
     trs = [(uid(i), "Van") for i in range(5)]
     top = rk.top_category_traders(bids(spark, rows), traders(spark, trs), 2).collect()
     assert sorted(r.trader_id for r in top) == [uid(3), uid(4)]
@@ -148,30 +153,27 @@ def test_tie_across_the_cut_keeps_exactly_n_and_greater_ids(spark):
 
 
 def test_zero_depth_gives_nothing(spark):
-    assert rk.top_category_traders(bids(spark, SIMPLE_BIDS), traders(spark, SIMPLE_TRADERS), 0).count() == 0
+    assert rk.top_category_traders(bids(spark, AUCTION_BIDS), traders(spark, AUCTION_TRADERS), 0).count() == 0
 
 
 def test_traders_without_bids_and_unknown_bidders_drop_out(spark):
-    b = SIMPLE_BIDS + [("1700000300", C, V1)]
-    t = SIMPLE_TRADERS + [(uid(99), "Van")]
-    got = ranking_rows(rk.top_category_traders(bids(spark, b), traders(spark, t)))
-    assert all(r[0] in (A, B) for r in got)
-    distinct = cl.distinct_bids_from_raw(bids(spark, b))
-    pairs = cl.bridge_from_raw(traders(spark, t))
-    assert [r.trader_id for r in rk.bids_unknown_trader(distinct, pairs).collect()] == [C]
+    distinct = cl.distinct_bids_from_raw(bids(spark, AUCTION_BIDS + bids_on(NEW, 2)))
+    pairs = cl.bridge_from_raw(traders(spark, AUCTION_TRADERS + [(uid(99), "Cabrio")]))
+    ranked = rk.rank_top_n(rk.category_scores(distinct, pairs))
+    assert {r.trader_id for r in ranked.collect()} == {QUIET, STEADY, BUSY}
+    assert [r.trader_id for r in rk.bids_unknown_trader(distinct, pairs).collect()] == [NEW, NEW]
     assert [r.trader_id for r in rk.traders_without_bids(distinct, pairs).collect()] == [uid(99)]
 
 
 def test_withdrawing_the_busiest_trader(spark):
-    b, t = bids(spark, SIMPLE_BIDS), traders(spark, SIMPLE_TRADERS)
-    busiest = rk.busiest_trader(cl.distinct_bids_from_raw(b), cl.bridge_from_raw(t))
-    assert [r.trader_id for r in busiest.collect()] == [A]
-    got = ranking_rows(rk.top_category_traders(b, rk.without_traders(t, busiest)))
-    assert got == sorted([(B, "Station", 1, 1), (B, "Coupe", 1, 1)])
+    scores = rk.category_scores(
+        cl.distinct_bids_from_raw(bids(spark, AUCTION_BIDS)), cl.bridge_from_raw(traders(spark, AUCTION_TRADERS))
+    )
+    assert ranking_rows(rk.rank_without_busiest(scores)) == [(QUIET, "Cabrio", 2, 2), (STEADY, "Cabrio", 2, 1), (STEADY, "SUV", 2, 1)]
 
 
 def test_lists_are_rendered_in_rank_order(spark):
-    rows = [("1700000000", uid(i), V1) for i in range(3)] + [("1700000001", uid(0), V1)]
+    rows = [("1700000000", uid(i), CARS[0]) for i in range(3)] + [("1700000001", uid(0), CARS[0])]
     trs = [(uid(i), "Van") for i in range(3)]
     lists = rk.category_lists(rk.top_category_traders(bids(spark, rows), traders(spark, trs))).collect()
     assert [(r.category, r.category_top_traders) for r in lists] == [
