@@ -36,7 +36,7 @@ INLINE = frozenset(
 #: Elements without content, which are never closed.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as part of a page.
-HIDDEN = frozenset("head script style noscript template svg iframe object select option textarea button".split())
+HIDDEN = frozenset("head title script style noscript template svg iframe object select option textarea button".split())
 #: Elements that end an open paragraph when they start.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol"

@@ -47,7 +47,8 @@ class QualityNetwork:
         if self._pairs is None:  # responses to every pair of neighbouring bytes halve the look-ups
             low, high = np.arange(1 << 16) & 255, np.arange(1 << 16) >> 8
             self._pairs = [self.kernel[k][low] + self.kernel[k + 1][high] for k in range(0, WIDTH, 2)]
-        blocks = np.array([max(1, -(-len(text) // BLOCK)) for text in texts])
+        blocks = np.array([max(1, -(-(len(text) + WIDTH - 1) // BLOCK)) for text in texts])
+        last = np.cumsum(blocks) - 1
         data = b"".join(t.ljust(n * BLOCK, b"\0") for t, n in zip(texts, blocks.tolist(), strict=True))
         data = np.frombuffer(data + bytes(WIDTH), np.uint8).astype(np.uint16)
         codes = data[:-1] | (data[1:] << np.uint16(8))
@@ -57,8 +58,10 @@ class QualityNetwork:
             response = self._pairs[0][codes[start:stop]]
             for k, pairs in enumerate(self._pairs[1:], 1):
                 response += pairs[codes[start + 2 * k : stop + 2 * k]]
-            strongest[start // BLOCK : stop // BLOCK] = response.reshape(-1, BLOCK, FILTERS).max(axis=1)
-        last = np.cumsum(blocks) - 1
+            response = response.reshape(-1, BLOCK, FILTERS)
+            first, end = np.searchsorted(last, [start // BLOCK, stop // BLOCK])
+            response[last[first:end] - start // BLOCK, 1 - WIDTH :] = -np.inf  # would reach into the next text
+            strongest[start // BLOCK : stop // BLOCK] = response.max(axis=1)
         chunks = strongest.copy()
         chunks[:-1] = np.maximum(strongest[:-1], strongest[1:])
         chunks[last] = strongest[last]
