@@ -7,7 +7,6 @@ texts, so their ids are kept as bytes and joined.
 
 from __future__ import annotations
 
-import os
 import string
 import struct
 from collections.abc import Sequence
@@ -15,14 +14,36 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-WORDS_HELD = 500_000
+WORDS_HELD = 800_000
 PUNCTUATION = string.punctuation.encode()
+#: Special tokens start with this; they are told apart by case.
+SPECIAL = b"<|"
 
 
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class _WordIds(dict):
+    """Ids of words, encoded when they are first asked for."""
+
+    def __init__(self, path: str):
+        self._encoder = Tokenizer.from_file(path)
+        self._merge = self._encoder.model.tokenize
+
+    def __missing__(self, word: bytes) -> bytes:
+        if word.isalpha() and word.islower():  # the letters a to z need no normalising or splitting
+            ids = _packed([token.id for token in self._merge(word.decode())])
+        else:
+            stem = word.rstrip(PUNCTUATION)
+            if stem and len(stem) < len(word) and SPECIAL not in word and stem.decode()[-1].lower().isalpha():
+                ids = self[stem] + self[word[len(stem) :]]  # no token holds a letter and the punctuation behind it
+            else:
+                ids = _packed(self._encoder.encode(word.decode(), add_special_tokens=False).ids)
+        self[word] = ids
+        return ids
+
+
 class WordTokenizer:
     """Encodes texts with a ``tokenizers`` file that drops white space and ignores case.
 
@@ -31,48 +52,17 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._encoder = Tokenizer.from_file(path)
-        self._merger = self._encoder.model
-        self._ids: dict[bytes, bytes] = {}
-        whole, mark = self._encode(["Words! apart", "!"])
-        if whole != self._merge("words") + mark + self._merge("apart"):
+        self._ids = _WordIds(path)
+        whole = Tokenizer.from_file(path).encode("Words! apart", add_special_tokens=False).ids
+        if self.encode([b"Words! apart"]) != [_packed(whole)]:
             raise ValueError(f"{path} has tokens that depend on white space or case")
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        encoded = self._encoder.encode_batch_fast(words, add_special_tokens=False)
-        return [_packed(x.ids) for x in encoded]
-
-    def _merge(self, letters: str) -> bytes:
-        """Ids of a run of the letters a to z, which needs no normalising or splitting."""
-        return _packed([token.id for token in self._merger.tokenize(letters)])
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Hold the ids of ``words``. A run of letters and the punctuation behind it are encoded apart."""
-        cut = {}
-        for word in words:
-            stem = word.rstrip(PUNCTUATION)
-            letters = stem.lower() if stem.isalpha() else stem
-            if letters != word and letters and letters.decode().lower().isalpha():
-                cut[word] = letters, word[len(stem) :]
-        parts = {w for w in words if w not in cut}.union(*cut.values())
-        new = [w.decode() for w in parts if w not in self._ids]
-        plain = [w for w in new if w.isascii() and w.isalpha() and w.islower()]
-        other = [w for w in new if not (w.isascii() and w.isalpha() and w.islower())]
-        self._ids.update((w.encode(), self._merge(w)) for w in plain)
-        self._ids.update(zip(map(str.encode, other), self._encode(other), strict=True))
-        self._ids.update((w, self._ids[letters] + self._ids[rest]) for w, (letters, rest) in cut.items())
-
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """Ids of each whole text (UTF-8); none for a white text."""
-        split = [text.split() for text in texts]
-        used = {w for words in split for w in words}
-        new = {w for w in used if w not in self._ids}
-        if len(self._ids) + len(new) > WORDS_HELD:
+        if len(self._ids) > WORDS_HELD:
             self._ids.clear()
-            new = used
-        self._learn(new)
-        return [b"".join(map(self._ids.__getitem__, words)) for words in split]
+        find = self._ids.__getitem__
+        return [b"".join(map(find, (text if SPECIAL in text else text.lower()).split())) for text in texts]
 
 
 @lru_cache(maxsize=1)
