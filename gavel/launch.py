@@ -23,7 +23,7 @@ from gavel.streaming.sinks import kafka_batch_writer, parquet_batch_writer
 
 def rank(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rank the traders of raw JSON-lines files and append their lists to the history."""
-    bids, traders = read_bid_files(spark, args.bids), read_trader_files(spark, args.traders)
+    bids, traders = read_bid_files(spark, args.bids, args.format), read_trader_files(spark, args.traders, args.format)
     publish_rankings(spark, bids, traders, args.history, args.staging, args.run_time, args.top)
 
 
@@ -37,28 +37,37 @@ def advise(spark: SparkSession, args: argparse.Namespace) -> None:
     ).awaitTermination()
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def given(value: str) -> str:
+    """An argument that is not blank."""
+    if not value.strip():
+        raise argparse.ArgumentTypeError("must not be blank")
+    return value
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in ``spark`` if given; a missing or blank argument ends it with a message."""
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     jobs = parser.add_subparsers(required=True)
     ranking = jobs.add_parser("rank", help=rank.__doc__)
     for name in ("bids", "traders", "history", "staging"):
-        ranking.add_argument(f"--{name}", required=True)
+        ranking.add_argument(f"--{name}", type=given, required=True)
+    ranking.add_argument("--format", choices=("text", "parquet"), default="text", help="text files, or tables with a column line")
     ranking.add_argument("--top", type=int, default=20)
     ranking.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(timezone.utc))
     ranking.set_defaults(job=rank)
     advising = jobs.add_parser("advise", help=advise.__doc__)
-    advising.add_argument("--history", required=True)
-    advising.add_argument("--checkpoint", required=True)
+    advising.add_argument("--history", type=given, required=True)
+    advising.add_argument("--checkpoint", type=given, required=True)
     source = advising.add_mutually_exclusive_group(required=True)
-    source.add_argument("--kafka")
-    source.add_argument("--messages")
-    advising.add_argument("--sink")
+    source.add_argument("--kafka", type=given)
+    source.add_argument("--messages", type=given)
+    advising.add_argument("--sink", type=given)
     advising.add_argument("--once", action="store_true")
     advising.set_defaults(job=advise)
     args = parser.parse_args(arguments)
     if getattr(args, "messages", None) and not args.sink:
         parser.error("--messages needs --sink")
-    args.job(build_session(), args)
+    args.job(spark or build_session(), args)
 
 
 if __name__ == "__main__":

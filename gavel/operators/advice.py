@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from gavel.functions.columns import list_items
 from gavel.functions.json_fields import json_object_fields
+from gavel.operators.cleaning import BID_KEY
+from gavel.operators.ranking import vehicle_categories
+from gavel.operators.snapshots import exploded_lists
 
 VEHICLE_FIELDS = ("vehicle_id", "category")
 MESSAGE_ID = ["kafka_partition", "msg_offset"]
@@ -149,15 +152,15 @@ def snapshot_intervals(history: DataFrame) -> DataFrame:
     return runs.select("processed_timestamp", nxt.alias("valid_until"))
 
 
-def as_of_advice(vehicles: DataFrame, history: DataFrame) -> DataFrame:
-    """Each listing with the rows of the newest snapshot not later than its ``msg_ts``.
+def with_snapshot_in_force(rows: DataFrame, history: DataFrame, time_col: str) -> DataFrame:
+    """Add ``processed_timestamp``, the newest run time not later than ``time_col``; earlier rows drop out.
 
-    An as-of join bucketed by day, in one pass over the listings: every run
+    An as-of join bucketed by day, in one pass over the rows: every run
     interval ``[run, next run)`` is expanded to the days it touches (the open
-    newest interval to its first day only), and a listing joins the intervals
+    newest interval to its first day only), and a row joins the intervals
     of its own day on equality, then keeps the one containing its time.
-    Listings after the newest run's day are bucketed on that day, found with a
-    scalar subquery. No listing is compared with more than one day's intervals.
+    Rows after the newest run's day are bucketed on that day, found with a
+    scalar subquery. No row is compared with more than one day's intervals.
     """
     intervals = snapshot_intervals(history)
     last_day = intervals.select(F.max(F.to_date("processed_timestamp"))).scalar()
@@ -172,16 +175,20 @@ def as_of_advice(vehicles: DataFrame, history: DataFrame) -> DataFrame:
             )
         ).alias("_day"),
     )
-    in_force = (F.col("processed_timestamp") <= F.col("msg_ts")) & (
-        F.col("valid_until").isNull() | (F.col("msg_ts") < F.col("valid_until"))
+    in_force = (F.col("processed_timestamp") <= F.col(time_col)) & (
+        F.col("valid_until").isNull() | (F.col(time_col) < F.col("valid_until"))
     )
-    matched = (
-        vehicles.withColumn("_day", F.least(F.to_date("msg_ts"), last_day))
+    return (
+        rows.withColumn("_day", F.least(F.to_date(time_col), last_day))
         .join(expanded, "_day")
         .where(in_force)
-        .select(*vehicles.columns, "processed_timestamp")
+        .select(*rows.columns, "processed_timestamp")
     )
-    return matched.join(
+
+
+def as_of_advice(vehicles: DataFrame, history: DataFrame) -> DataFrame:
+    """Each listing with the rows of the newest snapshot not later than its ``msg_ts``."""
+    return with_snapshot_in_force(vehicles, history, "msg_ts").join(
         history.select("processed_timestamp", "category", "category_top_traders"),
         ["processed_timestamp", "category"],
     )
@@ -201,3 +208,26 @@ def advice_staleness(as_of_rows: DataFrame) -> DataFrame:
         F.max("lag").alias("max_lag_seconds"),
         F.sum("lag").alias("total_lag_seconds"),
     )
+
+
+def invitation_backtest(valid: DataFrame, vehicles: DataFrame, history: DataFrame) -> DataFrame:
+    """Bids per snapshot in force and vehicle category, and how many came from the traders it named.
+
+    ``valid`` are valid bids, copies allowed; ``vehicles`` holds ``vehicle_id,
+    category`` records. A bid counts once in each category of its vehicle. Bids
+    older than the history drop out before the others are deduplicated, and
+    they are counted per trader before they meet the lists.
+    """
+    run = ["processed_timestamp", "category"]
+    timed = valid.select(*BID_KEY, F.timestamp_seconds("bid_ts").alias("bid_time"))
+    bids = with_snapshot_in_force(timed, history, "bid_time").select(*BID_KEY, "processed_timestamp").distinct()
+    counts = bids.join(vehicle_categories(vehicles), "vehicle_id").groupBy(*run, "trader_id").agg(F.count("*").alias("bids"))
+    named = exploded_lists(history).select(*run, "trader_id").distinct()
+    found = counts.join(named.withColumn("named", F.lit(True)), [*run, "trader_id"], "left").groupBy(*run).agg(
+        F.sum("bids").alias("bid_count"),
+        F.sum(F.when(F.col("named"), F.col("bids")).otherwise(0)).alias("invited_bid_count"),
+        F.count("named").alias("active_invited_traders"),
+    )
+    return found.join(named.groupBy(*run).agg(F.count("*").alias("listed")), run, "left").select(
+        *run, "bid_count", "invited_bid_count", F.coalesce("listed", F.lit(0)).cast("long").alias("invited_traders"), "active_invited_traders"
+    )

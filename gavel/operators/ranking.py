@@ -286,6 +286,36 @@ def bid_activity_by_day(distinct: DataFrame) -> DataFrame:
     return days.withColumn("running_total", F.sum("bid_count").over(so_far))
 
 
+def rankings_over_time(
+    distinct: DataFrame, pairs: DataFrame, first_run: int, last_run: int, every: int, n: int = DEFAULT_TOP_N
+) -> DataFrame:
+    """The lists that runs from ``first_run`` to ``last_run``, ``every`` so many seconds, would have published.
+
+    Returns ``category, category_top_traders, processed_timestamp``. A run
+    counts the distinct bids before its time (epoch seconds). Bids are counted
+    per trader and run first; a running total then holds until the trader's next
+    bid. What is spread over the runs is one score for each trader, never a bid,
+    and the top-N cut applies before the shuffle.
+    """
+    run = F.greatest(F.floor((F.col("bid_ts") - first_run) / every) + 1, F.lit(0)).cast("int")
+    counts = distinct.where(F.col("bid_ts") < last_run).groupBy("trader_id", run.alias("run")).agg(F.count("*").alias("bids"))
+    in_order = Window.partitionBy("trader_id").orderBy("run")
+    totals = counts.select(
+        "trader_id",
+        F.sum("bids").over(in_order).alias("category_value"),
+        F.sequence("run", F.lead("run", 1, (last_run - first_run) // every + 1).over(in_order) - 1).alias("runs"),
+    )
+    scores = pairs.join(totals, "trader_id").withColumn("run", F.explode("runs"))
+    run_time = F.timestamp_seconds(F.col("run").cast("long") * every + first_run).alias("processed_timestamp")
+    lists = category_lists(rank_top_n(scores.withColumn("category", F.struct("category", run_time)), n))
+    return lists.select("category.category", "category_top_traders", "category.processed_timestamp")
+
+
+def vehicle_categories(vehicles: DataFrame) -> DataFrame:
+    """Distinct ``vehicle_id, category`` pairs of vehicle records, without nulls."""
+    return vehicles.select("vehicle_id", "category").where("vehicle_id is not null and category is not null").distinct()
+
+
 def vehicle_category_scores(distinct: DataFrame, pairs: DataFrame, vehicles: DataFrame) -> DataFrame:
     """``trader_id, category, category_value``: a trader's distinct bids on vehicles of a category it specialises in.
 
@@ -293,9 +323,8 @@ def vehicle_category_scores(distinct: DataFrame, pairs: DataFrame, vehicles: Dat
     counted per trader and vehicle category before the join with the traders' own
     categories, so no busy trader's bids meet in one task.
     """
-    kinds = vehicles.select("vehicle_id", "category").where("vehicle_id is not null and category is not null").distinct()
     counts = (
-        distinct.select("trader_id", "vehicle_id").join(kinds, "vehicle_id")
+        distinct.select("trader_id", "vehicle_id").join(vehicle_categories(vehicles), "vehicle_id")
         .groupBy("trader_id", "category").agg(F.count(F.lit(1)).alias("category_value"))
     )
     return counts.join(pairs.select("trader_id", "category"), ["trader_id", "category"], "left_semi")

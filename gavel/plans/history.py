@@ -108,3 +108,16 @@ SNAPSHOT_DUPLICATE_CATEGORIES_SQL = """
 SELECT processed_timestamp, category, count(*) AS row_count, count(DISTINCT category_top_traders) AS distinct_lists
 FROM ranked_traders GROUP BY processed_timestamp, category HAVING count(*) > 1
 """
+
+TRADER_RANK_TREND_SQL = f"""
+WITH r AS (SELECT processed_timestamp, lead(processed_timestamp) OVER (ORDER BY processed_timestamp) AS next_run
+           FROM (SELECT DISTINCT processed_timestamp FROM ranked_traders)),
+e AS (SELECT category, trader_id, processed_timestamp, min(position) AS position
+      FROM ({HISTORY_LISTS_EXPLODED_SQL}) GROUP BY ALL),
+b AS (SELECT e.category, e.trader_id, r.next_run AS processed_timestamp, e.position AS previous_position
+      FROM e JOIN r ON r.processed_timestamp = e.processed_timestamp WHERE r.next_run IS NOT NULL)
+SELECT category, trader_id, processed_timestamp, position, previous_position,
+       CASE WHEN previous_position IS NULL THEN 'entered' WHEN position IS NULL THEN 'left'
+            WHEN position < previous_position THEN 'up' WHEN position > previous_position THEN 'down' ELSE 'same' END AS change
+FROM e FULL JOIN b USING (category, trader_id, processed_timestamp)
+"""

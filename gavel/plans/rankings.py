@@ -17,6 +17,11 @@ from gavel.sources.tables import read_table
 
 TOP_N = rk.DEFAULT_TOP_N
 
+# The runs that a backfill makes up for: every twelve hours, in epoch seconds.
+FIRST_RUN = 1704110400  # 2024-01-01 12:00 UTC
+LAST_RUN = 1719792000  # 2024-07-01 00:00 UTC
+RUN_EVERY = 12 * 3600
+
 
 def _bids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "bids").select("bidding_timestamp", "trader_id", "vehicle_id")
@@ -136,6 +141,13 @@ def top_traders_by_vehicle_category(spark: SparkSession, tables_dir: str, n: int
     return rk.rank_top_n(scores, n)
 
 
+def ranking_backfill(
+    spark: SparkSession, tables_dir: str, first_run: int = FIRST_RUN, last_run: int = LAST_RUN, every: int = RUN_EVERY
+) -> DataFrame:
+    """The snapshots that regular runs over the bid history would have published."""
+    return rk.rankings_over_time(_distinct(spark, tables_dir), _pairs(spark, tables_dir), first_run, last_run, every)
+
+
 def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: traders, traders with bids, total and best score."""
     return rk.category_summary(_distinct(spark, tables_dir), _pairs(spark, tables_dir))
@@ -336,3 +348,32 @@ f AS (SELECT lower(trim(spelling, ' ')) AS normal_form, * FROM s)
 SELECT normal_form, side, spelling, occurrences FROM f
 WHERE normal_form IN (SELECT normal_form FROM f GROUP BY normal_form HAVING count(DISTINCT spelling) >= 2)
 """
+
+RANKING_BACKFILL_SQL = f"""
+WITH runs AS (SELECT unnest(range({FIRST_RUN}, {LAST_RUN} + 1, {RUN_EVERY})) AS run),
+s AS (SELECT run, trader_id, count(*) AS bids FROM ({DISTINCT_BIDS_SQL}) b JOIN runs ON b.bid_ts < run GROUP BY ALL),
+k AS (SELECT run, category, s.trader_id,
+             row_number() OVER (PARTITION BY run, category ORDER BY bids DESC, s.trader_id DESC) AS place
+      FROM s JOIN ({BRIDGE_SQL}) p ON p.trader_id = s.trader_id)
+SELECT category, '[' || string_agg(trader_id, ', ' ORDER BY place) || ']' AS category_top_traders,
+       to_timestamp(run) AS processed_timestamp
+FROM k WHERE place <= 20 GROUP BY run, category
+"""
+
+BID_ACTIVITY_BY_DAY_SQL = f"""
+WITH d AS (SELECT trader_id, DATE '1970-01-01' + CAST(floor(bid_ts / 86400) AS INTEGER) AS bid_day, count(*) AS bid_count
+           FROM ({DISTINCT_BIDS_SQL}) GROUP BY ALL)
+SELECT trader_id, bid_day, bid_count,
+       CAST(sum(bid_count) OVER (PARTITION BY trader_id ORDER BY bid_day) AS BIGINT) AS running_total
+FROM d
+"""
+
+TOP_TRADERS_BY_VEHICLE_CATEGORY_SQL = f"""
+WITH v AS (SELECT DISTINCT vehicle_id, category FROM auctioned_vehicles WHERE category IS NOT NULL),
+s AS (SELECT b.trader_id, v.category, count(*) AS category_value
+      FROM ({DISTINCT_BIDS_SQL}) b JOIN v ON v.vehicle_id = b.vehicle_id
+      JOIN ({BRIDGE_SQL}) p ON p.trader_id = b.trader_id AND p.category = v.category GROUP BY ALL)
+SELECT trader_id, category, category_value,
+       CAST(row_number() OVER (PARTITION BY category ORDER BY category_value DESC, trader_id DESC) AS INTEGER) AS trader_rank
+FROM s QUALIFY trader_rank <= 20
+"""

@@ -12,7 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gavel import launch
 from gavel.operators.advice import parse_vehicles
+from gavel.operators.snapshots import EmptyHistoryError
+from gavel.plans.advice import ADVICE_MESSAGES_SQL
+from gavel.plans.batch_files import RANK_FROM_JSON_FILES_SQL
 from gavel.sources.history_store import read_history
 from gavel.sources.tables import table_path
 from gavel.sources.vehicle_stream import file_vehicle_stream
@@ -21,11 +25,16 @@ from gavel.streaming.advice_stream import running_advice_counts, start_advice_co
 from gavel.streaming.sinks import parquet_batch_writer
 
 AVAILABLE_NOW = {"availableNow": True}
+DEPLOYED = "2024-07-16 00:00:00+00:00"
+
+
+def _message_files(tables_dir: str) -> str:
+    """Where the messages lie, be it one file or a folder of files: as a pattern, the path may name either."""
+    return table_path(tables_dir, "vehicle_msgs")[:-1] + "[t]"
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the table, be it one file or a folder of files: as a pattern, its path may name either."""
-    return file_vehicle_stream(spark, table_path(tables_dir, "vehicle_msgs")[:-1] + "[t]")
+    return file_vehicle_stream(spark, _message_files(tables_dir))
 
 
 def read_sink_values(spark: SparkSession, sink_path: str) -> DataFrame:
@@ -78,7 +87,35 @@ def stream_advice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running_advice_counts(spark, f"{run}/counts")
 
 
-# Reference SQL (DuckDB dialect) for the per-category advice counter.
+def launch_rank_then_advise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A first deployment by command line: publish the batch files' ranking, then answer all listings from it.
+
+    The two applications share only the history. When the files rank nobody,
+    the second refuses to start and there are no answers.
+    """
+    run = new_run_folder(spark, "deployment")
+    history = f"--history={run}/history"
+    lines = [f"--{name}s={table_path(tables_dir, name + '_lines')}" for name in ("bid", "trader")]
+    launch.main(
+        ["rank", *lines, "--format=parquet", history, f"--staging={run}/staging", "--top=20", f"--run-time={DEPLOYED}"], spark
+    )
+    answers = [f"--messages={_message_files(tables_dir)}", f"--sink={run}/sink", f"--checkpoint={run}/checkpoint"]
+    try:
+        launch.main(["advise", history, *answers, "--once"], spark)
+    except EmptyHistoryError:
+        return spark.createDataFrame([], "value STRING")
+    return read_sink_values(spark, f"{run}/sink")
+
+
+# Reference SQL (DuckDB dialect).
+
+LAUNCH_RANK_THEN_ADVISE_SQL = f"""
+WITH ranked_traders AS (
+    SELECT category, '[' || string_agg(trader_id, ', ' ORDER BY trader_rank) || ']' AS category_top_traders,
+           TIMESTAMPTZ '{DEPLOYED}' AS processed_timestamp
+    FROM ({RANK_FROM_JSON_FILES_SQL}) GROUP BY category)
+SELECT * FROM ({ADVICE_MESSAGES_SQL})
+"""
 
 STREAM_ADVICE_COUNTS_SQL = """
 WITH v AS (SELECT json_extract_string(CASE WHEN coalesce(json_type(CASE WHEN json_valid(decode(value)) THEN decode(value) END) = 'OBJECT', false)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["bids", "traders", "bid_lines", "trader_lines", "vehicle_msgs", "ranked_traders", "events", "customer"]
+TABLES = ["bids", "traders", "bid_lines", "trader_lines", "vehicle_msgs", "ranked_traders", "auctioned_vehicles", "events", "customer"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

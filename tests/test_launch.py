@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from gavel.launch import main
 from gavel.sources.history_store import read_history
 from gavel.sources.vehicle_stream import MESSAGE_SCHEMA
@@ -28,3 +30,10 @@ def test_rank_then_advise(spark):
     assert [r.value for r in read_sink_values(spark, f"{run}/sink").collect()] == [
         f'{{"vehicle_id":"v1","category_top_traders":"[{BUSY}]"}}'
     ]
+
+
+@pytest.mark.parametrize("arguments", [["rank", "--bids", "b", "--traders", "t", "--staging", "s"], ["advise", "--history", " "]])
+def test_missing_or_blank_arguments_are_named(spark, capsys, arguments):
+    with pytest.raises(SystemExit):
+        main(arguments, spark)
+    assert "--history" in capsys.readouterr().err.splitlines()[-1]
