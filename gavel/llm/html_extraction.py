@@ -37,6 +37,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as part of a page.
 HIDDEN = frozenset("head title script style noscript template svg iframe object select option textarea button".split())
+#: Elements that a page's head may hold; any other one, and text, starts the body.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that end an open paragraph when they start.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol"
@@ -55,11 +57,13 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, frozenset[str], str, float]] = []
-        self._open: list[tuple[str, frozenset[str]]] = []
+        self._open: list[tuple[str, frozenset[str], bool]] = []
         self._text: list[str] = []
         self._linked = self._hidden = self._links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (tag not in IN_HEAD and self._in_head()):
+            self._close("head", frozenset())
         if tag not in INLINE:
             self._end_block()
             if tag in ENDS_PARAGRAPH:
@@ -70,14 +74,14 @@ class _Blocks(HTMLParser):
             self._text.append("\n")
         if tag in VOID:
             return
-        marks = {f"<{tag}>"}
+        marks, hidden = {f"<{tag}>"}, tag in HIDDEN
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
                 marks.update(_WORDS.findall(_CAMEL.sub(" ", value).lower()))
             elif name == "hidden" or (name == "style" and value and "display:none" in value.replace(" ", "").lower()):
-                marks.add("hidden")
-        self._open.append((tag, frozenset(marks)))
-        self._hidden += tag in HIDDEN or "hidden" in marks
+                hidden = True
+        self._open.append((tag, frozenset(marks), hidden))
+        self._hidden += hidden
         self._links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -89,6 +93,8 @@ class _Blocks(HTMLParser):
         self._close(tag, frozenset() if tag not in INLINE else ENDS_PARAGRAPH)
 
     def handle_data(self, data: str) -> None:
+        if self._in_head() and data.strip():
+            self._close("head", frozenset())
         if not self._hidden:
             self._text.append(data)
             if self._links:
@@ -98,12 +104,15 @@ class _Blocks(HTMLParser):
         super().close()
         self._end_block()
 
+    def _in_head(self) -> bool:
+        return bool(self._open) and self._open[-1][0] == "head"
+
     def _close(self, tag: str, within: frozenset[str] | set[str]) -> None:
         """Close the innermost open ``tag`` and all inside it, unless an element of ``within`` encloses it more closely."""
         for at in range(len(self._open) - 1, -1, -1):
             if self._open[at][0] == tag:
-                for name, marks in self._open[at:]:
-                    self._hidden -= name in HIDDEN or "hidden" in marks
+                for name, _, hidden in self._open[at:]:
+                    self._hidden -= hidden
                     self._links -= name == "a"
                 del self._open[at:]
                 return
@@ -114,8 +123,8 @@ class _Blocks(HTMLParser):
         raw = "".join(self._text)
         text = " ".join(raw.split())
         if text:
-            outer = [marks for tag, marks in self._open if tag not in INLINE]
-            tag = next((tag for tag, _ in reversed(self._open) if tag not in INLINE), "")
+            outer = [marks for tag, marks, _ in self._open if tag not in INLINE]
+            tag = next((tag for tag, *_ in reversed(self._open) if tag not in INLINE), "")
             self.blocks.append((text, frozenset().union(*outer), tag, min(1.0, self._linked / len(raw))))
         self._text, self._linked = [], 0
 

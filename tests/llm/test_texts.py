@@ -15,6 +15,17 @@ def test_blocks_decode_references_and_skip_hidden_text():
     assert [block[0] for block in page_blocks(html)] == ["a & b c", "d ef", "g", "h"]
 
 
+def test_class_names_do_not_hide_text():
+    html = '<body class="overflow-hidden"><div id="hidden-xs"><p>a</div><p class="hidden" hidden>no<p style="display: none">no<p>b'
+    assert [block[0] for block in page_blocks(html)] == ["a", "b"]
+
+
+def test_an_open_head_ends_where_the_body_starts():
+    head = "<html><head><title>no</title><noscript><img><p>no</p></noscript><meta name=x>\n"
+    for start in ("<body>", "<body><p>", "<div>", "<a href=x>", "", "</head><body>", "<noscript>no<body>"):
+        assert [block[0] for block in page_blocks(f"{head}{start}a<p>b")] == ["a", "b"]
+
+
 def test_unseen_layouts_are_read_right(spark):
     pages = [_Page(seed) for seed in range(9000, 9100)]
     rows = [(i, "u", page.html(), "x") for i, page in enumerate(pages)] + [(200, None, None, "x"), (201, "u", "", "x")]
