@@ -1,9 +1,9 @@
 """Language identification with a bit-sliced Bloom filter of character n-grams.
 
-Every language has a set of typical n-grams. All sets share one array in which
-bit ``l`` of each slot belongs to language ``l``: looking an n-gram up in a few
-slots and combining them with AND returns the languages that contain it, all at
-once. A text's language is the one that contains most of its n-grams, after the
+Every language has a set of typical n-grams. The sets of up to 64 languages share
+one array in which each language has its own bit of every slot: looking an n-gram
+up in a few slots and combining them with AND returns the languages that contain
+it, all at once. A text's language is the one that contains most of its n-grams, after the
 count of each language is corrected for the false positives that its share of
 set bits leads to.
 """
@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from gavel.llm.sampling import bounded_sample
+from gavel.llm.sampling import bounded_sample_of_each
 from gavel.llm.shingles import text_slices
 
 GRAM_BYTES = 4
 GRAMS_PER_LANGUAGE = 8_000
 SLOTS = 1 << 19
 LOOKUPS = 3
-MOST_LANGUAGES = 64
+SLOT_BITS = 64
 TRAINING_TEXTS = 20_000
 UNDETERMINED = "und"
 
@@ -56,17 +56,17 @@ def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class LanguageFilter:
-    """Typical n-grams of up to 64 languages, most common language first."""
+    """Typical n-grams of any number of languages, the one with most training text first."""
 
     def __init__(self, grams: dict[str, np.ndarray]):
         self.languages = list(grams)
-        if len(self.languages) > MOST_LANGUAGES:
-            raise ValueError(f"{len(self.languages)} languages; a slot has {MOST_LANGUAGES} bits")
-        self.slots = np.zeros(SLOTS, np.min_scalar_type((1 << max(1, len(grams))) - 1))
-        for bit, own in enumerate(grams.values()):
+        kind = np.min_scalar_type((1 << min(SLOT_BITS, max(1, len(grams)))) - 1)
+        self.slots = [np.zeros(SLOTS, kind) for _ in range(0, len(grams), SLOT_BITS)]
+        for language, own in enumerate(grams.values()):
+            slots = self.slots[language // SLOT_BITS]
             for at in self._places(np.asarray(own, np.uint32)):
-                self.slots[at] |= self.slots.dtype.type(1 << bit)
-        self.false_positives = np.array([self._has(self.slots, bit).mean() ** LOOKUPS for bit in range(len(grams))])
+                slots[at] |= kind.type(1 << language % SLOT_BITS)
+        self.false_positives = np.array([self._has(self.slots, language).mean() ** LOOKUPS for language in range(len(grams))])
 
     @staticmethod
     def _places(grams: np.ndarray) -> Iterator[np.ndarray]:
@@ -75,15 +75,17 @@ class LanguageFilter:
             yield ((hashed ^ (hashed >> np.uint32(15))) * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - SLOTS.bit_length() + 1)
 
     @staticmethod
-    def _has(masks: np.ndarray, bit: int) -> np.ndarray:
-        return (masks >> masks.dtype.type(bit)) & masks.dtype.type(1)
+    def _has(masks: list[np.ndarray], language: int) -> np.ndarray:
+        own = masks[language // SLOT_BITS]
+        return (own >> own.dtype.type(language % SLOT_BITS)) & own.dtype.type(1)
 
     def shares(self, texts: list[bytes]) -> np.ndarray:
         """For each framed text and language, the estimated share of the text's n-grams that the language contains."""
         grams, owners = _grams(texts)
-        masks = np.bitwise_and.reduce([self.slots[at] for at in self._places(grams)])
+        places = list(self._places(grams))
+        masks = [np.bitwise_and.reduce([slots[at] for at in places]) for slots in self.slots]
         totals = np.maximum(np.bincount(owners, minlength=len(texts)), 1)
-        found = [np.bincount(owners, self._has(masks, bit), len(texts)) for bit in range(len(self.languages))]
+        found = [np.bincount(owners, self._has(masks, language), len(texts)) for language in range(len(self.languages))]
         raw = np.stack(found, axis=1) / totals[:, None]
         return np.clip((raw - self.false_positives) / (1 - self.false_positives), 0, 1)
 
@@ -101,12 +103,16 @@ class LanguageFilter:
 
 
 def learn_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageFilter:
-    """Fit a filter to about ``texts`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``); null languages are left out.
+    """Fit a filter to ``labelled`` (``doc_id``, ``text``, ``lang``); null languages are left out.
+
+    About ``texts`` rows of each language are learned from, or all if it has
+    fewer, so a rare language is learned however large the table is.
 
     An n-gram is typical of a language if it is among its most frequent ones
     and at least a third as frequent there as in any other language.
     """
-    sample = bounded_sample(labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang"), texts)
+    known = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    sample = bounded_sample_of_each(known, "lang", texts)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

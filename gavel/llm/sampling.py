@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 _STEPS = 1 << 30
 
 
+def bounded_sample_of_each(rows: DataFrame, kind: str, most: int) -> DataFrame:
+    """About ``most`` rows of each value of the column ``kind`` that has more, and all rows of the others.
+
+    Rows are drawn as in :func:`bounded_sample`; those with a null ``kind`` are left out.
+    """
+    sizes = rows.groupBy(kind).agg(F.count("*").alias("size"))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(_STEPS)) < F.lit(float(_STEPS * most)) / F.col("size")
+    return rows.join(F.broadcast(sizes), kind).where(drawn).select(rows.columns)
+
+
 def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
     """About ``most`` rows of ``rows`` (with ``doc_id``) if it has more, else all of them.
 

@@ -2,11 +2,12 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from gavel.llm.decontamination import benchmark_matches, without_benchmark_texts
 from gavel.llm.jobs import document_languages, document_quality
-from gavel.llm.language_id import learn_languages, with_language
+from gavel.llm.language_id import LanguageFilter, learn_languages, with_language
 from gavel.llm.quality_cnn import QualityNetwork, with_quality
 from gavel.sources.tables import read_table
 
@@ -50,6 +51,19 @@ def test_languages_of_held_out_texts(spark, sf001):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_a_rare_language_is_learned_from_a_large_table(spark):
+    rows = [(i, "the cat and the dog", "en") for i in range(5000)] + [(5000 + i, "der Hund und die Katze", "de") for i in range(3)]
+    languages = learn_languages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING"), texts=20)
+    assert sorted(languages.languages) == ["de", "en"]
+    assert languages.identify(["die Katze", "the dog"])["lang_pred"].tolist() == ["de", "en"]
+
+
+def test_more_languages_than_a_slot_has_bits():
+    words = [f"{a}{b}{a}{b}" for a in "bcdfghjklm" for b in "aeiouvwxy"]
+    grams = {word: np.array([int.from_bytes(f" {word} ".encode()[i : i + 4]) for i in range(3)]) for word in words}
+    assert LanguageFilter(grams).identify(words)["lang_pred"].tolist() == words
+
+
 def test_texts_without_letters_have_no_language(spark):
     labelled = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, None, "en"), (4, "x", None)]
     languages = learn_languages(spark.createDataFrame(labelled, "doc_id BIGINT, text STRING, lang STRING"))
