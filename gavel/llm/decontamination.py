@@ -6,8 +6,9 @@ size; for items of up to ``m`` shingles, windows are ``2 * m`` shingles long and
 start every ``m``, so a copied item lies whole in some window and makes up a
 quarter of it or more. A window and an item that agree in at least one of 64
 MinHash values are candidates (a whole copy is missed with a chance below one in
-ten million), and a candidate is kept if the text as a whole really holds the
-wanted share of the item's shingles.
+ten million). Items of up to four shingles are looked up exactly instead: every
+text with one of their shingles is a candidate. A candidate is kept if the text
+as a whole really holds the wanted share of the item's shingles.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from gavel.llm.shingles import shingle_hashes, shingle_sets, text_slices
 
 HASHES = 64
-SMALLEST_WINDOW = 8
+LOOKED_UP = 4
 ITEMS_AT_ONCE = 20_000
 SHINGLES_AT_ONCE = 1 << 21
 
@@ -47,9 +48,14 @@ class ItemIndex:
         found = [(i, s) for i, s in zip(ids, shingle_sets(texts), strict=True) if len(s)]
         self.ids = [i for i, _ in found]
         self.shingles = [s for _, s in found]
-        units = np.array([max(SMALLEST_WINDOW, 1 << (len(s) - 1).bit_length()) for s in self.shingles], int)
+        sizes = np.array([len(s) for s in self.shingles], int)
+        short = np.flatnonzero(sizes <= LOOKED_UP)
+        values = np.concatenate([np.zeros(0, np.uint64), *(self.shingles[i] for i in short)])
+        order = np.argsort(values)
+        self.short_values, self.short_items = values[order], np.repeat(short, sizes[short])[order]
+        units = np.array([1 << (size - 1).bit_length() if size > LOOKED_UP else 0 for size in sizes.tolist()], int)
         self.partitions = []
-        for unit in np.unique(units).tolist():
+        for unit in np.unique(units[units > 0]).tolist():
             own = np.flatnonzero(units == unit)
             hashes = np.stack([_min_hashes(self.shingles[i], np.zeros(1, int))[:, 0] for i in own], axis=1)
             order = np.argsort(hashes, axis=1)
@@ -58,6 +64,9 @@ class ItemIndex:
     def matches(self, hashes: np.ndarray, offsets: np.ndarray, least: float) -> Iterator[tuple[int, int, float, int]]:
         """Text position, item id, share of the item's shingles found and their number, for each match."""
         candidates = set()
+        if len(self.short_items):
+            owners = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+            candidates |= _agreeing(hashes, owners, self.short_values, self.short_items)
         for part in self.partitions:
             candidates |= _candidates(part, hashes, offsets)
         for text, item in sorted(candidates):
@@ -73,6 +82,13 @@ def _min_hashes(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.stack([np.minimum.reduceat(folded * factor, starts) for factor in _FACTORS])
 
 
+def _agreeing(found: np.ndarray, owners: np.ndarray, values: np.ndarray, items: np.ndarray) -> set[tuple[int, int]]:
+    """Owner and item of every value that is both in ``found`` and in the sorted ``values``."""
+    first = np.searchsorted(values, found)
+    last = np.searchsorted(values, found, "right")
+    return {(int(owners[at]), int(item)) for at in np.flatnonzero(last > first).tolist() for item in items[first[at] : last[at]]}
+
+
 def _candidates(part: _SizePartition, hashes: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int]]:
     """Text and item positions that agree in a MinHash value of some window."""
     sizes = np.diff(offsets)
@@ -87,10 +103,7 @@ def _candidates(part: _SizePartition, hashes: np.ndarray, offsets: np.ndarray) -
     minima[:, :-1][:, joined] = np.minimum(minima[:, :-1], minima[:, 1:])[:, joined]
     found = set()
     for window, values, items in zip(minima, part.values, part.items, strict=True):
-        first = np.searchsorted(values, window)
-        last = np.searchsorted(values, window, "right")
-        for at in np.flatnonzero(last > first).tolist():
-            found.update((int(owners[at]), int(item)) for item in items[first[at] : last[at]])
+        found |= _agreeing(window, owners, values, items)
     return found
 
 

@@ -5,10 +5,11 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from gavel.llm.decontamination import benchmark_matches, without_benchmark_texts
+from gavel.llm.decontamination import ItemIndex, benchmark_matches, without_benchmark_texts
 from gavel.llm.jobs import document_languages, document_quality
 from gavel.llm.language_id import LanguageFilter, learn_languages, with_language
 from gavel.llm.quality_cnn import QualityNetwork, with_quality
+from gavel.llm.shingles import shingle_hashes
 from gavel.sources.tables import read_table
 
 
@@ -38,6 +39,14 @@ def test_items_are_found_anywhere_in_long_texts(spark):
     assert benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_no_short_item_is_missed():
+    pick = random.Random(8)
+    items = [_words(pick, 5) for _ in range(2000)]
+    texts = [" ".join(item + _words(pick, 15)).encode() for item in items]
+    found = ItemIndex(list(range(2000)), [" ".join(item) for item in items]).matches(*shingle_hashes(texts), 0.8)
+    assert [(text, item) for text, item, *_ in found] == [(i, i) for i in range(2000)]
+
+
 def test_partial_copies_count_by_their_share(spark):
     words = [f"p{i}" for i in range(54)]  # 50 shingles
     docs = [(1, " ".join(words[:45])), (2, " ".join(words[:40]))]  # 41 and 36 of them
