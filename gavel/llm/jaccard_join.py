@@ -6,10 +6,11 @@ the threshold. The join runs in four steps:
 1. **Sets.** Every text becomes its set size, a 128-bit hash of its set and a
    sketch, the 64 smallest shingle hashes. Texts with equal sets form one class
    and go on as one row, however many there are.
-2. **Blocks.** Linked sets share at least 30 sketch values but for a chance of
-   one in a hundred million (sets of up to 32 shingles: always). So a set goes
-   on only if that many of its sketch values occur elsewhere, and by the prefix
-   principle two linked sets meet in the rarest few of those. Sets that share
+2. **Blocks.** Linked sets share a number of sketch values that follows from the
+   threshold (30 at 80 %) but for a chance of one in a billion; sets whose
+   partners fit into a sketch always do. So a set goes on only if that many of
+   its sketch values occur elsewhere, and by the prefix principle two linked
+   sets meet in the rarest few of those. Sets that share
    such a value, directly or through others, form a block.
 3. **Signature trees.** Small blocks are packed into bins of bounded size, a
    large block is cut into chunks of which every two meet in a bin, and each bin
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -33,7 +35,7 @@ from gavel.llm.signature_tree import spanning_links
 from gavel.llm.staging import staged
 
 SKETCH = 64
-SHARED = 30
+MISSED = 1e-9
 BIN_SHINGLES = 1 << 20
 FILTER_BITS = 1 << 23
 
@@ -50,14 +52,28 @@ def _described(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["n", "high", "low", "sketch"])
 
 
+def _shared_values(percent: int) -> int:
+    """The number of sketch values that two linked sets share at least, but for the chance ``MISSED``."""
+    share, fewer = percent / 100, 0.0
+    for count in range(SKETCH + 1):
+        fewer += comb(SKETCH, count) * share**count * (1 - share) ** (SKETCH - count)
+        if fewer > MISSED:
+            break
+    if not count:
+        raise ValueError(f"sets of {percent} % similarity may share none of {SKETCH} sketch values")
+    return count
+
+
 def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group of near copies of every row of ``docs`` (``doc_id`` BIGINT, ``text``).
 
     Returns ``doc_id``, ``n_shingles`` (set size) and ``component_id``, the
     smallest ``doc_id`` that links of at least ``percent`` / 100 similarity reach.
     A null, empty or white text has no shingles and is alone in its group. Rows
-    that repeat a ``doc_id`` each give a row. Other columns are ignored.
+    that repeat a ``doc_id`` each give a row. Other columns are ignored. A
+    ``percent`` below 28 is refused: such texts may have no sketch value in common.
     """
+    shared = _shared_values(percent)
     described = F.pandas_udf(_described, _SET_SCHEMA)
     sets = staged(docs.select("doc_id", described("text").alias("set")).select("doc_id", "set.*"), "shingle-sets")
     classes = staged(
@@ -67,7 +83,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         ),
         "shingle-classes",
     )
-    bins = _bins(classes, _blocks(classes, percent))
+    bins = _bins(classes, _blocks(classes, percent, shared))
     links = (
         _likely_rows(docs.select("doc_id", "text"), bins).join(bins, F.col("doc_id") == F.col("first")).select("bin", "block", "doc_id", "text")
         .groupBy("bin").applyInPandas(lambda rows: _joined(rows, percent), "a long, b long")
@@ -83,11 +99,11 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
-def _blocks(classes: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``component`` of the sets that may have a partner."""
+def _blocks(classes: DataFrame, percent: int, most: int) -> DataFrame:
+    """``node`` and ``component`` of the sets that may have a partner, with which they share up to ``most`` values or more."""
     values = classes.select("first", F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("sets")).where("sets > 1")
-    least = F.least(F.ceil(F.col("n") * percent / 100), F.lit(SHARED)).cast("int")
+    least = F.least(F.ceil(F.col("n") * percent / 100), F.lit(most)).cast("int")
     shared = (
         values.join(common, "value")
         .groupBy("first").agg(F.array_sort(F.collect_list(F.struct("sets", "value"))).alias("rarest"))

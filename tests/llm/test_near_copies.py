@@ -69,6 +69,19 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, bin_shingles):
     assert [r.n_shingles for r in found] == [len(s) for s in sets]
 
 
+def test_low_thresholds_miss_no_link(spark):
+    pick = random.Random(6)
+    rows = []
+    for i in range(0, 200, 2):
+        words = [f"w{pick.randrange(10**9)}" for _ in range(404)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:274] + [f"v{word}" for word in words[274:]]))]  # 270 of 530 shingles
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    found = near_copy_groups(docs, percent=50).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == [i - i % 2 for i in range(200)]
+    with pytest.raises(ValueError, match="sketch"):
+        near_copy_groups(docs, percent=20)
+
+
 def test_empty_table_gives_no_groups(spark):
     assert near_copy_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
