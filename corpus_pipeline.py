@@ -37,10 +37,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    groups = near_copy_groups(docs)
-    surplus = staged(groups.where("component_id != doc_id").select("doc_id"), "near-copies")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every group of near copies, the one with the smallest ``doc_id``.
+
+    Rows are numbered first, so that rows with the same ``doc_id`` are judged one by one.
+    """
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-rows")
+    groups = near_copy_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("least")).select("least.row")
+    surplus = staged(rows.select("row").join(kept, "row", "left_anti"), "near-copies")
+    return rows.join(surplus, "row", "left_anti").select("doc.*")
 
 
 def remove_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_one_of_near_copies
 from gavel.llm.components import connected_components
 from gavel.llm.jaccard_join import near_copy_groups
 from gavel.llm.shingles import shingle_sets
@@ -82,6 +83,14 @@ def test_low_thresholds_miss_no_link(spark):
         near_copy_groups(docs, percent=20)
 
 
+def test_near_copies_are_dropped_row_by_row(spark):
+    rows = [(5, "a b c d e f"), (5, "a b c d e f"), (3, "A b c d e f"), (3, "own text"), (5, "one more"), (7, "one more"), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").repartition(3)
+    kept = keep_one_of_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == [(3, "A b c d e f"), (3, "own text"), (5, "one more"), (8, None), (8, None)]
+
+
 def test_empty_table_gives_no_groups(spark):
     assert near_copy_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
