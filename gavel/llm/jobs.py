@@ -19,6 +19,7 @@ from gavel.llm.jaccard_join import near_copy_groups
 from gavel.llm.language_id import learn_languages, with_language
 from gavel.llm.packing import packed_sequences
 from gavel.llm.quality_cnn import learn_quality, with_quality
+from gavel.llm.token_alignment import alignment_scores
 from gavel.llm.token_counts import token_counts
 from gavel.llm.token_files import ids_checksum, read_token_files, write_token_files
 from gavel.sources.tables import read_table
@@ -82,3 +83,9 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_token_files(read_table(spark, tables_dir, "documents"), path, vocabulary("word_bpe_49k.json"), end_id=2)
     checksum = F.pandas_udf(ids_checksum, "long")
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+
+
+def token_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two vocabularies cut every document: groups of tokens over the same bytes, and how usual the links are."""
+    docs = read_table(spark, tables_dir, "documents")
+    return alignment_scores(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
