@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from gavel.llm.spelling_variants import near_words, spelling_variants, vocabulary_of, word_counts
+from gavel.llm.spelling_variants import near_words, spelling_variants, vocabulary_of, words_of
 
 
 def _one_edit_apart(a, b):
@@ -20,6 +20,9 @@ def _made_up_vocabulary(count):
     while len(words) < count:
         word = "".join(pick.choices("abeéÿo", k=pick.randint(2, 7)))
         words |= {word, word[1:] + pick.choice("ab"), word + "a"}
+    for size in (20, 21, 22, 23, 40):  # longer than a code
+        word = "".join(pick.choices("ab", k=size))
+        words |= {word, word[:-1], word[:3] + word[4:], "c" + word[1:], "b" + word, word[:10] + "c" + word[11:]}
     return [(word, pick.choice([3, 3, 4, 7, 20, 90, 400])) for word in sorted(words) if word]
 
 
@@ -51,9 +54,6 @@ def test_pairs_are_found_once_each_way(spark):
 
 def test_words_of_odd_texts(spark):
     rows = [(1, "Été ÉTÉ Strasse, strasse strASSE x1y"), (2, None), (3, ""), (3, "12 strasse"), (3, "strasse")]
-    words = word_counts(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"))
-    found = Counter()
-    for row in words.collect():
-        found[row.doc_id, row.word] += row.n
-    assert found == {(1, "Été"): 1, (1, "ÉtÉ"): 1, (1, "strasse"): 3, (1, "x"): 1, (1, "y"): 1, (3, "strasse"): 2}
+    words = words_of(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"))
+    assert Counter(map(tuple, words.collect())) == {(1, "Été"): 1, (1, "ÉtÉ"): 1, (1, "strasse"): 3, (1, "x"): 1, (1, "y"): 1, (3, "strasse"): 2}
     assert [tuple(r) for r in vocabulary_of(words).collect()] == [("strasse", 5)]
