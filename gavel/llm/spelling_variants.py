@@ -6,7 +6,7 @@ word is then at most one edit of its reduced word, whose whole one-edit
 neighbourhood is short enough to be written out and joined with the reduced
 vocabulary. The words that meet this way are verified on their original letters.
 
-A reduced word is an integer, three bits for each of its last 21 letters.
+A reduced word is an integer, four bits for each of its last 15 letters.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from gavel.llm.staging import staged
 
 #: Symbols that letters are reduced to, numbered from 1.
-SYMBOLS = 7
-BITS = 3
+SYMBOLS = 15
+BITS = 4
 #: Letters at the end of a word that its code holds.
-CODED = 21
+CODED = 15
 #: Bits of the map of existing codes, a prime number; it takes 8 MB.
 MAP_BITS = (1 << 26) - 5
 LETTERS = "[A-Za-zÀ-ÿ]+"
@@ -37,8 +37,8 @@ def words_of(docs: DataFrame) -> DataFrame:
     Words are the longest runs of Latin letters in the whole text, with A to Z in
     lower case. Null texts have none.
     """
-    runs = F.explode(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("run")
-    return docs.select("doc_id", runs).select("doc_id", F.translate("run", _CAPITALS, _CAPITALS.lower()).alias("word"))
+    lower = F.translate("text", _CAPITALS, _CAPITALS.lower())
+    return docs.select("doc_id", F.explode(F.regexp_extract_all(lower, F.lit(LETTERS), F.lit(0))).alias("word"))
 
 
 def vocabulary_of(words: DataFrame, shortest: int = 5, rarest: int = 3) -> DataFrame:
@@ -118,7 +118,8 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     Each word occurs once in ``vocabulary``. An edit inserts, deletes or replaces one code point.
     """
     code = F.pandas_udf(lambda words: pd.Series(reduced_codes(words.tolist())), "long")
-    coded = staged(vocabulary.select("word", "n", code("word").alias("code")), "reduced-words")
+    tasks = int(vocabulary.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # words are short, but their neighbourhoods are not
+    coded = staged(vocabulary.repartition(tasks, "word").select("word", "n", code("word").alias("code")), "reduced-words")
     shared = vocabulary.sparkSession.sparkContext.broadcast(_map_of(coded))
     around = F.pandas_udf(lambda words: pd.Series(neighbourhoods(words.tolist(), shared.value)), "array<long>")
     reached = coded.select("word", F.explode(around("word")).alias("code"))

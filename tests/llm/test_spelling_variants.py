@@ -20,7 +20,7 @@ def _made_up_vocabulary(count):
     while len(words) < count:
         word = "".join(pick.choices("abeéÿo", k=pick.randint(2, 7)))
         words |= {word, word[1:] + pick.choice("ab"), word + "a"}
-    for size in (20, 21, 22, 23, 40):  # longer than a code
+    for size in (14, 15, 16, 17, 40):  # longer than a code
         word = "".join(pick.choices("ab", k=size))
         words |= {word, word[:-1], word[:3] + word[4:], "c" + word[1:], "b" + word, word[:10] + "c" + word[11:]}
     return [(word, pick.choice([3, 3, 4, 7, 20, 90, 400])) for word in sorted(words) if word]
