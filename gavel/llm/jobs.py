@@ -19,6 +19,7 @@ from gavel.llm.jaccard_join import near_copy_groups
 from gavel.llm.language_id import learn_languages, with_language
 from gavel.llm.packing import packed_sequences
 from gavel.llm.quality_cnn import learn_quality, with_quality
+from gavel.llm.repeated_text import without_repeats
 from gavel.llm.token_alignment import alignment_scores
 from gavel.llm.token_counts import token_counts
 from gavel.llm.token_files import ids_checksum, read_token_files, write_token_files
@@ -89,3 +90,13 @@ def token_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How two vocabularies cut every document: groups of tokens over the same bytes, and how usual the links are."""
     docs = read_table(spark, tables_dir, "documents")
     return alignment_scores(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document once long passages that occur earlier are cut out: sizes, runs and a digest."""
+    cut = without_repeats(read_table(spark, tables_dir, "documents"))
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return cut.select(
+        "doc_id", "n_bytes", removed.cast("long").alias("n_removed"), F.size("removed_starts").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

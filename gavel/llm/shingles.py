@@ -8,7 +8,7 @@ text without words has none.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
@@ -76,6 +76,14 @@ def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, bounds))
 
 
+def stretch_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the bytes of ``data`` from each of its starts up to each of its ends."""
+    powers, inverses = _position_powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * powers[: len(data)], out=sums[1:])
+    return lambda starts, ends: mixed((sums[ends] - sums[starts]) * inverses[starts])
+
+
 def shingle_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All shingles of ``texts`` in order of position, and offsets: text i has ``[offsets[i], offsets[i + 1])``."""
     words, counts = word_hashes(texts)
