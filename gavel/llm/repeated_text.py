@@ -36,7 +36,7 @@ from gavel.llm.transform_merge import first_occurrences
 LENGTH = 100
 SEED = 32
 #: Bytes of the stretches that meet in one bin, about.
-BIN_BYTES = 1 << 20
+BIN_BYTES = 1 << 18
 #: A seed with more different stretches than this has its strings looked up one by one.
 CROWDED = 2_000
 #: Bits of the maps of seeds and places, a prime number; each map takes 16 MB.
@@ -61,26 +61,24 @@ def stretches_of(texts: Sequence[bytes]) -> Stretches:
     """The stretches of all ``texts``; a text of fewer than ``LENGTH`` bytes has none."""
     data = np.frombuffer(b"".join(texts) + bytes(LENGTH), np.uint8)
     hashed = stretch_hasher(data)
-    places = np.arange(len(data) - SEED + 1)
-    seeds = hashed(places, places + SEED)
-    least = (seeds & np.uint64(0xFFFFFFFF << 32)) | places.astype(np.uint64)
-    width = 1
-    while 2 * width <= LENGTH - SEED + 1:  # the least of each run of places, by doubling
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    rest = LENGTH - SEED + 1 - width
-    least = np.minimum(least[: len(least) - rest], least[rest:])
+    least = (hashed(slice(0, -SEED), slice(SEED, None)) & np.uint64(0xFFFFFFFF << 32)) | np.arange(len(data) - SEED + 1, dtype=np.uint64)
+    width, all_ = 1, LENGTH - SEED + 1
+    while width < all_:  # the least of each run of places, by doubling
+        step = min(width, all_ - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
     sizes = np.array([len(text) for text in texts], np.int64)
     ends = np.cumsum(sizes)
-    owners = np.repeat(np.arange(len(texts)), sizes)
-    starts = np.flatnonzero(np.arange(len(owners)) + LENGTH <= ends[owners]) if len(owners) else np.zeros(0, np.int64)
+    long = np.flatnonzero(sizes >= LENGTH)
+    counts = sizes[long] - LENGTH + 1
+    starts = np.arange(counts.sum()) + np.repeat((ends - sizes)[long] - np.cumsum(counts) + counts, counts)
     at = (least[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     new = np.flatnonzero((np.diff(at, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
     counts = np.diff(np.append(new, len(starts)))
     first = starts[new]
-    of = owners[first]
+    of = np.searchsorted(ends, first, "right")
     whole = hashed(first, first + counts + LENGTH - 1)
-    return Stretches(of, first - (ends - sizes)[of], counts, seeds[at[new]].view(np.int64), whole.view(np.int64))
+    return Stretches(of, first - (ends - sizes)[of], counts, hashed(at[new], at[new] + SEED).view(np.int64), whole.view(np.int64))
 
 
 def _in_map(values: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -165,7 +163,8 @@ def _merged_firsts(docs: DataFrame, compared: DataFrame) -> DataFrame:
         return own.assign(start=own["start"] + firsts[runs] - begins[rows], count=np.diff(np.append(runs, len(firsts))))
 
     stretches = _scanned(docs, rows, "start long, seed long, part binary")
-    binned = stretches.withColumn("bin", F.pmod(F.xxhash64("seed"), F.lit(bins)))
+    tasks = min(bins, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))  # bins are small but take long
+    binned = stretches.withColumn("bin", F.pmod(F.xxhash64("seed"), F.lit(bins))).repartition(tasks, "bin")
     return binned.groupBy("bin").applyInPandas(merge, "doc_id long, version int, start long, count long")
 
 

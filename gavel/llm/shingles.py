@@ -76,9 +76,10 @@ def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, bounds))
 
 
-def stretch_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A function that hashes the bytes of ``data`` from each of its starts up to each of its ends."""
+def stretch_hasher(data: np.ndarray) -> Callable[[np.ndarray | slice, np.ndarray | slice], np.ndarray]:
+    """A function that hashes the bytes of ``data`` from each of its starts up to each of its ends, given as arrays or slices."""
     powers, inverses = _position_powers(len(data) + 1)
+    inverses = inverses[: len(data) + 1]
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * powers[: len(data)], out=sums[1:])
     return lambda starts, ends: mixed((sums[ends] - sums[starts]) * inverses[starts])

@@ -44,51 +44,61 @@ class _Strings:
 
 def _sorted_suffixes(strings: _Strings, first: int, end: int, depth: int) -> np.ndarray:
     """The places of one shard, ordered by the ``depth`` letters from each on, by prefix doubling."""
-    ranks, known = strings.letters[first:end].astype(np.int64), 1
-    while True:
-        following = strings.moved(known, first, end) - first
-        order = np.argsort(ranks * (int(ranks.max()) + 1) + ranks[following])
-        pairs = np.stack([ranks[order], ranks[following][order]])
-        ranks = np.empty_like(ranks)
-        ranks[order] = np.append(0, np.cumsum((np.diff(pairs) != 0).any(axis=0)))
+    keys = np.zeros(end - first, np.uint64)
+    for step in range(8):
+        keys = (keys << np.uint64(8)) | strings.letters[strings.moved(step, first, end)]
+    order, known, count = np.argsort(keys), 8, 0
+    new = np.diff(keys[order]) != 0
+    while known < depth and np.count_nonzero(new) > count:  # suffixes that one turn fails to tell apart stay equal
+        count = np.count_nonzero(new)
+        ranks = np.empty(len(keys), np.int64)
+        ranks[order] = np.append(0, np.cumsum(new))
+        keys = ranks * len(keys) + ranks[strings.moved(known, first, end) - first]
+        order = np.argsort(keys)
+        new = np.diff(keys[order]) != 0
         known *= 2
-        if known >= depth:
-            return order + first
+    return order + first
 
 
 def common_prefixes(strings: Sequence[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merged order of all suffixes of ``strings``, and for each the number of its interval.
+    """The suffixes of ``strings`` that share a prefix of ``depth`` letters, an even number, in merged order.
 
-    Suffixes of one interval agree in their first ``depth`` letters, an even
-    number; suffixes that are shorter go on at the start of their string. No string is empty.
+    Returns their places, counted over all strings in a row, and for each the
+    number of its interval, ascending. A suffix that is too short goes on at the
+    start of its string. A suffix whose prefix no other shares leaves the merge at
+    once: nothing that begins further left can share a longer one through it.
     """
     texts = _Strings(strings)
     places = np.concatenate([_sorted_suffixes(texts, *shard, depth) for shard in texts.shards()])
-    rows = np.empty_like(places)
-    rows[places] = np.arange(len(places))
+    rows = np.empty(len(places), np.int32)
+    rows[places] = np.arange(len(places), dtype=np.int32)
     two_before = texts.moved(-2)
     before = texts.letters[texts.moved(-1)].astype(np.uint16) | (texts.letters[two_before].astype(np.uint16) << np.uint16(8))
     transform = before[places]  # the last letters of every row of the shards' transforms
     further_left = rows[two_before[places]]
-    merged, interval, count = np.arange(len(places)), np.zeros(len(places), np.int32), 1
+    merged, interval = np.arange(len(places), dtype=np.int32), np.zeros(len(places), np.int32)
     for _ in range(depth // 2):
         letters = transform[merged]
         dealt = np.argsort(letters, kind="stable")
         letters, came_from = letters[dealt], interval[dealt]
-        merged = further_left[merged[dealt]]
-        interval = np.append(0, np.cumsum((letters[1:] != letters[:-1]) | (came_from[1:] != came_from[:-1]), dtype=np.int32))
-        if interval[-1] + 1 == count:  # intervals that one turn leaves whole stay whole
-            break
-        count = int(interval[-1]) + 1
+        new = np.append(True, (letters[1:] != letters[:-1]) | (came_from[1:] != came_from[:-1]))[: len(letters)]
+        shared = ~(new & np.append(new[1:], True)[: len(new)])
+        merged = further_left[merged[dealt[shared]]]
+        interval = np.cumsum(new, dtype=np.int32)[shared]
     return places[merged], interval
 
 
 def first_occurrences(strings: Sequence[bytes], length: int) -> np.ndarray:
-    """Places, counted over all ``strings`` in a row, where a substring of ``length`` letters occurs for the first time."""
+    """Places, counted over all ``strings`` in a row, where a substring of ``length`` letters occurs for the first time.
+
+    ``length`` is even and no string is empty.
+    """
     places, interval = common_prefixes(strings, length)
     sizes = np.array([len(s) for s in strings])
-    whole = places + length <= np.repeat(np.cumsum(sizes), sizes)[places]
-    places, interval = places[whole], interval[whole]
-    if not len(places):
-        return places
-    return np.sort(np.minimum.reduceat(places, np.flatnonzero(np.diff(interval, prepend=-1))))
+    first = np.arange(sizes.sum()) + length <= np.repeat(np.cumsum(sizes), sizes)
+    places, interval = places[first[places]], interval[first[places]]
+    if len(places):
+        least = np.minimum.reduceat(places, np.flatnonzero(np.diff(interval, prepend=-1)))
+        first[places] = False
+        first[least] = True
+    return np.flatnonzero(first)
