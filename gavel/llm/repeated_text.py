@@ -38,7 +38,7 @@ SEED = 32
 #: Bytes of the stretches that meet in one bin, about.
 BIN_BYTES = 1 << 18
 #: A seed with more different stretches than this has its strings looked up one by one.
-CROWDED = 2_000
+CROWDED = 1 << 15
 #: Bits of the maps of seeds and places, a prime number; each map takes 16 MB.
 MAP_BITS = (1 << 27) - 39
 

@@ -1,7 +1,7 @@
 """Repeated strings from merged Burrows-Wheeler transforms, in numpy.
 
 The transform of a shard lists the letter before each of its suffixes, in the
-sorted order of the suffixes. Several transforms are merged without comparing or
+order of their first eight letters (a transform of limited order). Several transforms are merged without comparing or
 sorting suffixes again: the merged order starts as one shard after the other and
 is refined turn by turn. A turn reads the letters in the order so far and deals
 the suffixes that begin with them, one place further left in their texts, out by
@@ -24,40 +24,27 @@ class _Strings:
 
     def __init__(self, strings: Sequence[bytes]):
         self.letters = np.frombuffer(b"".join(strings), np.uint8)
-        self.sizes = np.array([len(s) for s in strings], np.int64)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self._start = np.repeat(self.starts, self.sizes)
-        self._size = np.repeat(self.sizes, self.sizes)
-        self._own = np.arange(len(self.letters))
-
-    def moved(self, steps: int, first: int = 0, end: int | None = None) -> np.ndarray:
-        """For each place from ``first`` to ``end``, the place ``steps`` letters further on in the same ring."""
-        start = self._start[first:end]
-        return start + (self._own[first:end] - start + steps) % self._size[first:end]
+        self.ends = np.cumsum([len(s) for s in strings])
+        starts = np.append(0, self.ends[:-1])
+        self.after = np.arange(1, len(self.letters) + 1, dtype=np.int32)
+        self.after[self.ends - 1] = starts
+        self.before = np.arange(-1, len(self.letters) - 1, dtype=np.int32)
+        self.before[starts] = self.ends - 1
 
     def shards(self) -> list[tuple[int, int]]:
         """First and end place of runs of whole strings with about ``SHARD_LETTERS`` letters."""
-        ends = self.starts + self.sizes
-        cuts = np.unique(np.append(np.searchsorted(ends, np.arange(SHARD_LETTERS, len(self.letters), SHARD_LETTERS)), len(ends) - 1))
-        return list(zip([0, *ends[cuts[:-1]].tolist()], ends[cuts].tolist(), strict=True))
-
-
-def _sorted_suffixes(strings: _Strings, first: int, end: int, depth: int) -> np.ndarray:
-    """The places of one shard, ordered by the ``depth`` letters from each on, by prefix doubling."""
-    keys = np.zeros(end - first, np.uint64)
-    for step in range(8):
-        keys = (keys << np.uint64(8)) | strings.letters[strings.moved(step, first, end)]
-    order, known, count = np.argsort(keys), 8, 0
-    new = np.diff(keys[order]) != 0
-    while known < depth and np.count_nonzero(new) > count:  # suffixes that one turn fails to tell apart stay equal
-        count = np.count_nonzero(new)
-        ranks = np.empty(len(keys), np.int64)
-        ranks[order] = np.append(0, np.cumsum(new))
-        keys = ranks * len(keys) + ranks[strings.moved(known, first, end) - first]
-        order = np.argsort(keys)
-        new = np.diff(keys[order]) != 0
-        known *= 2
-    return order + first
+        cuts = np.searchsorted(self.ends, np.arange(SHARD_LETTERS, len(self.letters), SHARD_LETTERS))
+        ends = self.ends[np.unique(np.append(cuts, len(self.ends) - 1))].tolist()
+        return list(zip([0, *ends[:-1]], ends, strict=True))
+
+
+def _ordered_suffixes(strings: _Strings, first: int, end: int) -> np.ndarray:
+    """The places of one shard, ordered by the eight letters from each on."""
+    keys, at = np.zeros(end - first, np.uint64), np.arange(first, end, dtype=np.int32)
+    for _ in range(8):
+        keys = (keys << np.uint64(8)) | strings.letters[at]
+        at = strings.after[at]
+    return (np.argsort(keys) + first).astype(np.int32)
 
 
 def common_prefixes(strings: Sequence[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,11 +56,11 @@ def common_prefixes(strings: Sequence[bytes], depth: int) -> tuple[np.ndarray, n
     once: nothing that begins further left can share a longer one through it.
     """
     texts = _Strings(strings)
-    places = np.concatenate([_sorted_suffixes(texts, *shard, depth) for shard in texts.shards()])
+    places = np.concatenate([_ordered_suffixes(texts, *shard) for shard in texts.shards()])
     rows = np.empty(len(places), np.int32)
     rows[places] = np.arange(len(places), dtype=np.int32)
-    two_before = texts.moved(-2)
-    before = texts.letters[texts.moved(-1)].astype(np.uint16) | (texts.letters[two_before].astype(np.uint16) << np.uint16(8))
+    two_before = texts.before[texts.before]
+    before = texts.letters[texts.before].astype(np.uint16) | (texts.letters[two_before].astype(np.uint16) << np.uint16(8))
     transform = before[places]  # the last letters of every row of the shards' transforms
     further_left = rows[two_before[places]]
     merged, interval = np.arange(len(places), dtype=np.int32), np.zeros(len(places), np.int32)
