@@ -14,6 +14,7 @@ out in many ways.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -57,7 +58,9 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, frozenset[str], str, float]] = []
-        self._open: list[tuple[str, frozenset[str], bool]] = []
+        #: Open elements: tag, whether hidden, nearest block-level tag, marks of all block-level elements so far.
+        self._open: list[tuple[str, bool, str, frozenset[str]]] = []
+        self._open_tags: Counter[str] = Counter()
         self._text: list[str] = []
         self._linked = self._hidden = self._links = 0
 
@@ -80,7 +83,11 @@ class _Blocks(HTMLParser):
                 marks.update(_WORDS.findall(_CAMEL.sub(" ", value).lower()))
             elif name == "hidden" or (name == "style" and value and "display:none" in value.replace(" ", "").lower()):
                 hidden = True
-        self._open.append((tag, frozenset(marks), hidden))
+        block, outer = self._open[-1][2:] if self._open else ("", frozenset())
+        if tag not in INLINE:
+            block, outer = tag, outer if marks <= outer else outer | marks
+        self._open.append((tag, hidden, block, outer))
+        self._open_tags[tag] += 1
         self._hidden += hidden
         self._links += tag == "a"
 
@@ -100,6 +107,10 @@ class _Blocks(HTMLParser):
             if self._links:
                 self._linked += len(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` like a comment, whatever it says."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def close(self) -> None:
         super().close()
         self._end_block()
@@ -109,11 +120,14 @@ class _Blocks(HTMLParser):
 
     def _close(self, tag: str, within: frozenset[str] | set[str]) -> None:
         """Close the innermost open ``tag`` and all inside it, unless an element of ``within`` encloses it more closely."""
+        if not self._open_tags[tag]:
+            return
         for at in range(len(self._open) - 1, -1, -1):
             if self._open[at][0] == tag:
-                for name, _, hidden in self._open[at:]:
+                for name, hidden, *_ in self._open[at:]:
                     self._hidden -= hidden
                     self._links -= name == "a"
+                    self._open_tags[name] -= 1
                 del self._open[at:]
                 return
             if self._open[at][0] in within:
@@ -123,9 +137,8 @@ class _Blocks(HTMLParser):
         raw = "".join(self._text)
         text = " ".join(raw.split())
         if text:
-            outer = [marks for tag, marks, _ in self._open if tag not in INLINE]
-            tag = next((tag for tag, *_ in reversed(self._open) if tag not in INLINE), "")
-            self.blocks.append((text, frozenset().union(*outer), tag, min(1.0, self._linked / len(raw))))
+            tag, outer = self._open[-1][2:] if self._open else ("", frozenset())
+            self.blocks.append((text, outer, tag, min(1.0, self._linked / len(raw))))
         self._text, self._linked = [], 0
 
 

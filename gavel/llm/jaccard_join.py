@@ -36,7 +36,7 @@ from gavel.llm.staging import staged
 
 SKETCH = 64
 MISSED = 1e-9
-BIN_SHINGLES = 1 << 20
+BIN_SHINGLES = 1 << 18
 FILTER_BITS = 1 << 23
 
 _SET_SCHEMA = "n long, high long, low long, sketch array<long>"

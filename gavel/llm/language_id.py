@@ -91,6 +91,8 @@ class LanguageFilter:
 
     def identify(self, texts: Sequence[str | None]) -> pd.DataFrame:
         """``lang_pred`` and ``score`` of each whole text."""
+        if not self.languages:
+            return pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0}, index=range(len(texts)))
         languages, scores = [], []
         for first, part in _framed(texts):
             shares = self.shares(part)
@@ -138,7 +140,7 @@ def with_language(docs: DataFrame, languages: LanguageFilter) -> DataFrame:
     """``docs`` with a struct column ``language`` (``lang_pred``, ``score``) from each row's whole ``text``.
 
     ``lang_pred`` is a learned language, or ``und`` with score 0 if the text is
-    null or has no letter; ``score`` is the share of the text's n-grams that the
+    null or has no letter, or if no language was learned; ``score`` is the share of the text's n-grams that the
     language contains. Equal shares go to the language with more training text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(languages)

@@ -72,7 +72,16 @@ class QualityNetwork:
         return 1 / (1 + np.exp(-(means @ self.weights + self.intercept[0]).astype(np.float64)))
 
     def fit(self, texts: Sequence[bytes], labels: Sequence[int], seed: int = 5) -> QualityNetwork:
-        """Train with Adam on up to ``TRAINING_CHUNKS`` random chunks of each text in each epoch."""
+        """Train with Adam on up to ``TRAINING_CHUNKS`` random chunks of each text in each epoch.
+
+        Without texts, every text scores 0.5 from then on.
+        """
+        if not len(texts):
+            self.weights[:] = 0
+        return self.fit_chunks([_chunks_of(text, np.random.default_rng(i)) for i, text in enumerate(texts)], labels, seed)
+
+    def fit_chunks(self, texts: Sequence[np.ndarray], labels: Sequence[int], seed: int = 5) -> QualityNetwork:
+        """As :meth:`fit`, from the chunks of each text."""
         random, labels = np.random.default_rng(seed), np.asarray(labels, np.float32)
         moments = [(np.zeros_like(p), np.zeros_like(p)) for p in self._parameters()]
         step, rounds = 0, max(EPOCHS, -(-EPOCHS * 1500 // max(1, len(texts))))
@@ -82,7 +91,7 @@ class QualityNetwork:
             for first in range(0, len(order), BATCH):
                 own = order[first : first + BATCH]
                 step += 1
-                gradients = self._gradients(*_chunks([texts[i] for i in own], random), labels[own])
+                gradients = self._gradients(*_drawn([texts[i] for i in own], random), labels[own])
                 for parameter, gradient, (mean, square) in zip(self._parameters(), gradients, moments, strict=True):
                     mean += 0.1 * (gradient - mean)
                     square += 0.01 * (gradient**2 - square)
@@ -111,29 +120,40 @@ class QualityNetwork:
         return [kernel + decay * self.kernel / len(labels), back.sum(0), means.T @ error + decay * self.weights, error.sum(keepdims=True)]
 
 
-def _chunks(texts: list[bytes], random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Random chunks of each text, padded like whole texts are, and the text of each chunk."""
-    rows, owners = [], []
-    for i, text in enumerate(texts):
-        count = max(1, -(-len(text) // BLOCK) - 1)
-        for block in random.permutation(count)[:TRAINING_CHUNKS].tolist():
-            part = text[block * BLOCK : (block + 2) * BLOCK + WIDTH]
-            rows.append(part.ljust(2 * BLOCK + WIDTH, b"\0"))
-            owners.append(i)
-    return np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1), np.array(owners)
+def _chunks_of(text: bytes, random: np.random.Generator) -> np.ndarray:
+    """The chunks of a text, padded like whole texts are; of more than a training reads, as many drawn from all over it."""
+    count = max(1, -(-len(text) // BLOCK) - 1)
+    blocks = random.choice(count, min(count, EPOCHS * TRAINING_CHUNKS), replace=False)
+    parts = [text[at * BLOCK : (at + 2) * BLOCK + WIDTH].ljust(2 * BLOCK + WIDTH, b"\0") for at in blocks.tolist()]
+    return np.frombuffer(b"".join(parts), np.uint8).reshape(len(parts), -1)
+
+
+def _drawn(texts: list[np.ndarray], random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Random chunks of each text for one epoch, and the text of each chunk."""
+    rows = [chunks[random.permutation(len(chunks))[:TRAINING_CHUNKS]] for chunks in texts]
+    return np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(own) for own in rows])
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) -> QualityNetwork:
     """Fit a network to the texts of ``docs`` that ``labels`` (``doc_id``, ``quality`` 0 or 1) marks.
 
-    About ``texts`` labels are used; null labels are left out. Of a very long
-    text, a random excerpt of up to 64 KB is learned from.
+    About ``texts`` labels are used; null labels are left out. The tasks cut the
+    texts into chunks, so the driver gets no whole text. Without any label the
+    network gives every text a score of 0.5.
     """
     marked = bounded_sample(labels.where("quality is not null").select("doc_id", "quality"), texts)
-    excerpt = F.expr("substring(coalesce(text, ''), 1 + int(pmod(xxhash64(doc_id), greatest(1, length(text) - 65535))), 65536)")
-    rows = docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id").select("doc_id", excerpt.alias("text"), "quality")
-    rows = sorted(rows.collect(), key=lambda row: (row["doc_id"], row["text"]))
-    return QualityNetwork().fit([row["text"].encode() for row in rows], [row["quality"] for row in rows])
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            encoded = [text.encode() if isinstance(text, str) else b"" for text in batch["text"]]
+            seeds = batch["doc_id"].fillna(0).astype("int64").abs().tolist()
+            chunks = [_chunks_of(text, np.random.default_rng(seed)).tobytes() for text, seed in zip(encoded, seeds, strict=True)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "chunks": chunks})
+
+    rows = docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id").mapInPandas(cut, "doc_id long, quality int, chunks binary")
+    rows = sorted(rows.collect(), key=lambda row: (row["doc_id"], row["chunks"]))
+    chunks = [np.frombuffer(row["chunks"], np.uint8).reshape(-1, 2 * BLOCK + WIDTH) for row in rows]
+    return QualityNetwork().fit_chunks(chunks, [row["quality"] for row in rows]) if rows else QualityNetwork().fit([], [])
 
 
 def with_quality(docs: DataFrame, network: QualityNetwork) -> DataFrame:

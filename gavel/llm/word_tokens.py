@@ -18,6 +18,8 @@ WORDS_HELD = 800_000
 PUNCTUATION = string.punctuation.encode()
 #: Special tokens start with this; they are told apart by case.
 SPECIAL = b"<|"
+#: First bytes of combining marks. Some capitals form one letter with a mark only in lower case, so they stay as they are.
+MARKS = (b"\xcc", b"\xcd")
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -62,7 +64,11 @@ class WordTokenizer:
         if len(self._ids) > WORDS_HELD:
             self._ids.clear()
         find = self._ids.__getitem__
-        return [b"".join(map(find, (text if SPECIAL in text else text.lower()).split())) for text in texts]
+        return [b"".join(map(find, (text if self._as_it_is(text) else text.lower()).split())) for text in texts]
+
+    @staticmethod
+    def _as_it_is(text: bytes) -> bool:
+        return SPECIAL in text or (not text.isascii() and any(mark in text for mark in MARKS))
 
 
 @lru_cache(maxsize=1)

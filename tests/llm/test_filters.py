@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gavel.llm.decontamination import ItemIndex, benchmark_matches, without_benchmark_texts
 from gavel.llm.jobs import document_languages, document_quality
 from gavel.llm.language_id import LanguageFilter, learn_languages, with_language
-from gavel.llm.quality_cnn import QualityNetwork, with_quality
+from gavel.llm.quality_cnn import BLOCK, WIDTH, QualityNetwork, learn_quality, with_quality
 from gavel.llm.shingles import shingle_hashes
 from gavel.sources.tables import read_table
 
@@ -93,3 +93,33 @@ def test_quality_scores_do_not_depend_on_neighbours(spark):
     rows = with_quality(spark.createDataFrame([(t,) for t in texts], "text STRING"), network).collect()
     alone = [float(network.scores([(t or "").encode()])[0]) for t in texts]
     assert [round(r.quality_score, 5) for r in rows] == [round(s, 5) for s in alone] and rows[0][1] == rows[1][1]
+
+
+def test_filter_contains_what_plain_sets_contain():
+    values = np.random.default_rng(3)
+    sets = {name: values.choice(1 << 32, 3000, replace=False).astype(np.uint32) for name in "abcde"}
+    languages = LanguageFilter(sets)
+    asked = np.concatenate([*sets.values(), values.integers(1 << 32, size=20_000).astype(np.uint32)])
+    found = np.bitwise_and.reduce([languages.slots[0][at] for at in languages._places(asked)])
+    for bit, own in enumerate(sets.values()):
+        truly, said = np.isin(asked, own), (found >> bit) & 1 == 1
+        assert said[truly].all() and said[~truly].mean() < 0.001
+
+
+def test_scores_equal_a_plain_convolution():
+    network = QualityNetwork(seed=1)
+    network.bias += 0.1
+    for text in (b"", b"abc", bytes(range(256)) * 3 + b"end", b"word " * 60):
+        blocks = max(1, -(-(len(text) + WIDTH - 1) // BLOCK))
+        padded = text.ljust(blocks * BLOCK, b"\0")
+        response = [sum(network.kernel[k][padded[at + k]] for k in range(WIDTH)) for at in range(len(padded) - WIDTH + 1)]
+        chunks = [range(at * BLOCK, min((at + 2) * BLOCK, len(response))) for at in range(max(1, blocks - 1))]
+        pooled = np.mean([np.maximum(np.max([response[at] for at in chunk], axis=0) + network.bias, 0) for chunk in chunks], axis=0)
+        assert abs(network.scores([text])[0] - 1 / (1 + np.exp(-(pooled @ network.weights)))) < 1e-5
+
+
+def test_nothing_learned_gives_defined_results(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, None)], "doc_id BIGINT, text STRING, lang STRING")
+    assert [tuple(r.language) for r in with_language(docs, learn_languages(docs)).collect()] == [("und", 0.0)] * 2
+    labels = spark.createDataFrame([(1, None)], "doc_id BIGINT, quality INT")
+    assert [r.quality_score for r in with_quality(docs, learn_quality(docs, labels)).collect()] == [0.5, 0.5]

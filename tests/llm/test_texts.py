@@ -1,12 +1,14 @@
 """Page extraction, chat format and fingerprints on made-up texts."""
 
+import itertools
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from gavel.llm.chat_format import conversation_digests, format_turns, formatted_conversations, parse, unescaped
 from gavel.llm.fingerprints import fingerprint, likeness
-from gavel.llm.html_extraction import learn_page_layouts, main_texts, page_blocks
+from gavel.llm.html_extraction import PageField, learn_page_layouts, main_texts, page_blocks
 from gavel.llm.page_layouts import _Page
 
 
@@ -38,6 +40,26 @@ def test_unseen_layouts_are_read_right(spark):
     assert right >= 90 and [(r.text, r.n_chars) for r in found[100:]] == [("", 0), ("", 0)]
 
 
+def test_decoding_finds_the_best_of_all_labellings():
+    values = np.random.default_rng(5)
+    for size in range(1, 8):
+        field = PageField()
+        field.weights = {str(i): values.normal(size=2) for i in range(size)}
+        field.moves = values.normal(size=(2, 2))
+
+        def total(labels, field=field):
+            steps = sum(field.moves[a, b] for a, b in zip(labels, labels[1:], strict=False))
+            return steps + sum(field.weights[str(i)][label] for i, label in enumerate(labels))
+
+        assert field.labels([[str(i)] for i in range(size)]) == list(max(itertools.product((0, 1), repeat=size), key=total))
+
+
+def test_odd_pages_are_read():
+    assert [block[0] for block in page_blocks("<p>a<![foo[ x ]]><p>b<![endif]--><!x><p>c")] == ["a", "b", "c"]
+    deep = "<div class=x>a" * 100_000 + "</section>" * 100_000 + "<b>" * 1000
+    assert len(page_blocks(deep)) == 100_000
+
+
 def test_any_conversation_reads_back():
     # made-up turns full of control strings and escapes
     pick = random.Random(2)

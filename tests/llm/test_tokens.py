@@ -2,6 +2,7 @@
 
 import os
 import random
+import string
 import zlib
 
 import numpy as np
@@ -42,6 +43,12 @@ def test_word_ids_equal_the_library():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in own] == _library_ids(texts)
 
 
+def test_capitals_with_combining_marks_equal_the_library():
+    texts = [f"{letter}{chr(mark)}x Word" for letter in string.ascii_uppercase for mark in range(0x300, 0x370)]
+    own = WordTokenizer(vocabulary("word_bpe_49k.json")).encode([t.encode() for t in texts])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in own] == _library_ids(texts)
+
+
 def test_counts_equal_the_library(spark):
     texts, path = made_up_texts(5000), vocabulary("piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=path)
@@ -56,6 +63,19 @@ def test_first_fit_takes_the_first_sequence_with_room():
     assert first_fit([7, 6, 4, 3, 3, 1], 10) == ([0, 1, 1, 0, 2, 2], [0, 0, 6, 7, 0, 3])
 
 
+def test_first_fit_equals_a_plain_scan_and_pads_little():
+    pick = random.Random(3)
+    lengths = sorted((min(2048, int(pick.expovariate(1 / 600)) + 1) for _ in range(3000)), reverse=True)
+    used: list[int] = []
+    wanted = []
+    for length in lengths:
+        at = next((i for i, held in enumerate(used) if held + length <= 2048), len(used))
+        used[at : at + 1] = [(used[at] if at < len(used) else 0) + length]
+        wanted.append(at)
+    assert first_fit(lengths, 2048)[0] == wanted
+    assert sum(lengths) > 0.98 * 2048 * len(used)
+
+
 def test_every_token_lies_in_one_sequence(spark):
     texts, docs = _rows(spark)
     pieces = packed_sequences(docs, vocabulary("word_bpe_49k.json"), end_id=1, length=64).collect()
@@ -79,3 +99,6 @@ def test_token_files_read_back_in_order(spark):
     for row, ids in zip(read_token_files(spark, path).orderBy("doc_id").collect(), _library_ids(texts), strict=True):
         assert row.ids == [*ids, 2] and (row.start, row.n_tokens) == (start, len(ids) + 1)
         start += row.n_tokens
+    stored = spark.read.parquet(path)
+    plan = stored.where("doc_id = 70").select("n_tokens")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(doc_id,70)" in plan and "ids" not in plan.split("ReadSchema")[1].splitlines()[0]  # one text's size, no ids
