@@ -20,20 +20,28 @@ from gavel.llm.staging import staged
 from gavel.sources.tables import read_table
 
 UNKNOWN_LANGUAGE_SHARE = 0.2
-JUDGED_CHARS = 40
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and texts of 40 characters or more that read like none of the known languages."""
-    judged = with_language(docs, learn_languages(docs))
-    foreign = (F.col("language.score") < UNKNOWN_LANGUAGE_SHARE) & (F.length("text") >= JUDGED_CHARS)
-    return judged.where((F.col("language.lang_pred") != UNDETERMINED) & ~foreign).select(docs.columns)
+    """Drop texts without a letter, and texts that read like none of the known languages.
+
+    The share of a text's letter groups that its best language knows is uncertain
+    by up to one over the square root of their number; a text goes if the share
+    is too low even so. If no document names its language, all stay.
+    """
+    languages = learn_languages(docs)
+    if not languages.languages:
+        return docs
+    judged = with_language(docs.select(F.struct("*").alias("doc"), "text"), languages)
+    most = F.col("language.score") + 1 / F.sqrt(F.greatest(F.length("text"), F.lit(1)))
+    return judged.where((F.col("language.lang_pred") != UNDETERMINED) & (most >= UNKNOWN_LANGUAGE_SHARE)).select("doc.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that the quality network, fitted to the labelled documents, scores below 0.3."""
     network = learn_quality(docs, read_table(spark, sf_dir, "labels"))
-    return with_quality(docs, network).where(F.col("quality_score") >= GOOD_QUALITY).select(docs.columns)
+    scored = with_quality(docs.select(F.struct("*").alias("doc"), "text"), network)
+    return scored.where(F.col("quality_score") >= GOOD_QUALITY).select("doc.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
