@@ -76,6 +76,7 @@ def packed_sequences(docs: DataFrame, tokenizer: str, end_id: int, length: int =
                         [(s, min(length, total - s), zlib.crc32(ids[4 * s : 4 * (s + length)]), total) for s in starts]
                     )
             yield pd.Series(rows)
+        encoder.forget()  # the worker process goes on to other steps
 
     cut_up = docs.select("doc_id", F.explode(F.pandas_udf(cut, _PIECES)("text")).alias("piece"))
     pieces = staged(cut_up.select("doc_id", "piece.*"), "pieces")

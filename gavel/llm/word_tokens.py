@@ -66,6 +66,10 @@ class WordTokenizer:
         find = self._ids.__getitem__
         return [b"".join(map(find, (text if self._as_it_is(text) else text.lower()).split())) for text in texts]
 
+    def forget(self) -> None:
+        """Free the memory of all words."""
+        self._ids.clear()
+
     @staticmethod
     def _as_it_is(text: bytes) -> bool:
         return SPECIAL in text or (not text.isascii() and any(mark in text for mark in MARKS))
