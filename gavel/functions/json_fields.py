@@ -2,29 +2,26 @@
 
 The rule for a line: it must hold exactly one JSON object, with only JSON white
 space around it. Each requested key then gives its string value, or the compact
-JSON text of any other value (number, boolean, array, object); a missing key or
-JSON ``null`` gives null. Anything else (empty or blank text, invalid JSON,
-trailing text after the object, or valid JSON that is not an object) gives null
-for every field.
-
-``from_json`` alone is not strict enough: Jackson stops after the first value,
-so ``{"a":"x"} junk`` would parse. Two extra parses of the same text close that
-gap without leaving the JVM:
-
-* wrapped as ``[`` + text + ``]`` it must be an array of exactly one non-null
-  object, which rejects a second value after a comma and every non-object;
-* wrapped as ``{"k":`` + text + ``}`` it must parse, which rejects text that
-  closes the array early with ``]`` and hides junk behind it.
-
-Both wrappers fail on any other trailing text, so together they accept exactly
-the lines a strict JSON parser accepts as one object.
+JSON text of any other value (array, object, boolean, or a number as Spark
+writes it: ``1.50`` gives ``1.5``); a missing key or JSON ``null`` gives null.
+Anything else (empty or blank text, invalid JSON, trailing text after the
+object, or valid JSON that is not an object) gives null for every field.
+
+``from_json`` alone is not strict enough: it stops after the first value, so
+``{"a":"x"} junk`` would parse. The text is therefore parsed as the first of two
+elements of an array, whose second holds a hash of the text. Only text that is
+one whole value lets the parser reach that element as the second and last; text
+that closes the array early would have to hold its own hash.
+
+Each line is parsed once. The parsed value comes out of a generator, which the
+optimiser neither copies into every column nor moves behind a later filter.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,59 +38,38 @@ STRICT_JSON_OPTIONS = {
     "allowUnquotedControlChars": "false",
 }
 
+END_KEY = "_end_of_text"
+
 
 def string_schema(fields: Sequence[str]) -> T.StructType:
     """A fixed all-string schema: no inference, undeclared keys ignored."""
     return T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
 
 
-def _text(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def _as_array_of_one(text: Column, schema: T.StructType) -> Column:
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), STRICT_JSON_OPTIONS)
-
-
-def _single_object_check(text: Column, as_array: Column) -> Column:
-    as_member = F.from_json(
-        F.concat(F.lit('{"k":'), text, F.lit("}")),
-        T.StructType([T.StructField("k", T.StringType(), True)]),
-        STRICT_JSON_OPTIONS,
-    )
-    one_object = (F.size(as_array) == 1) & as_array.getItem(0).isNotNull()
-    return F.coalesce(one_object & as_member.getField("k").isNotNull(), F.lit(False))
-
+def with_json_fields(
+    df: DataFrame,
+    fields: Sequence[str],
+    text: Column | str = "line",
+    keep: Sequence[str] | None = None,
+    flag: str | None = None,
+) -> DataFrame:
+    """Select the ``keep`` columns (default: all but ``text``) plus the string ``fields`` parsed from ``text``.
 
-def is_json_object(text: Column | str) -> Column:
-    """True when ``text`` is exactly one JSON object with optional white space around it.
-
-    Null text gives false.
-    """
-    text = _text(text)
-    return _single_object_check(text, _as_array_of_one(text, T.StructType([])))
-
-
-def json_object_fields(text: Column | str, fields: Sequence[str], flag: str | None = None) -> Column:
-    """Parse ``text`` as one JSON object into a struct of the given string fields.
-
-    Lines that are not exactly one JSON object give a struct whose fields are
-    all null (the struct itself is never null), matching a permissive reader's
-    row of nulls. With ``flag`` the struct also holds a boolean field of that
-    name telling whether the text was one object, from the same parse.
+    One row per input row; text that is not exactly one JSON object, null
+    included, gives null fields. With ``flag`` a boolean column of that name
+    tells whether the text was one object.
     """
-    text = _text(text)
-    as_array = _as_array_of_one(text, string_schema(fields))
-    valid = _single_object_check(text, as_array)
-    parsed = as_array.getItem(0)
-    members = [F.when(valid, parsed.getField(f)).alias(f) for f in fields]
-    if flag:
-        members.append(valid.alias(flag))
-    return F.struct(*members)
-
-
-def with_json_fields(df, fields: Sequence[str], text_col: str = "line", keep: Sequence[str] | None = None):
-    """Select ``keep`` columns plus the parsed ``fields`` of ``text_col``."""
-    keep = list(keep) if keep is not None else [c for c in df.columns if c != text_col]
-    parsed = json_object_fields(F.col(text_col), fields).alias("_parsed")
-    return df.select(*keep, parsed).select(*keep, *[F.col("_parsed").getField(f).alias(f) for f in fields])
+    keep = list(keep) if keep is not None else [c for c in df.columns if c != text]
+    text = F.col(text) if isinstance(text, str) else text
+    text_hash = F.xxhash64(text).cast("string")
+    end = F.concat(F.lit(f',{{"{END_KEY}":"'), text_hash, F.lit('"}]'))
+    elements = F.from_json(
+        F.concat(F.lit("["), text, end), T.ArrayType(string_schema([*fields, END_KEY])), STRICT_JSON_OPTIONS
+    )
+    parsed = df.select(*keep, text_hash.alias("_hash"), F.explode_outer(F.array(elements)).alias("_parsed"))
+    first, last = F.get("_parsed", F.lit(0)), F.get("_parsed", F.lit(1))
+    is_object = F.coalesce(
+        (F.size("_parsed") == 2) & first.isNotNull() & (last.getField(END_KEY) == F.col("_hash")), F.lit(False)
+    )
+    flags = [is_object.alias(flag)] if flag else []
+    return parsed.select(*keep, *[F.when(is_object, first.getField(f)).alias(f) for f in fields], *flags)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.columns import list_items
-from gavel.functions.json_fields import json_object_fields
+from gavel.functions.json_fields import with_json_fields
 from gavel.operators.cleaning import BID_KEY
 from gavel.operators.ranking import vehicle_categories
 from gavel.operators.snapshots import exploded_lists
@@ -32,10 +32,8 @@ def parse_vehicles(messages: DataFrame, keep=("kafka_partition", "msg_offset"),
     ``with_status`` a boolean ``parsed`` column tells whether the payload was
     one JSON object.
     """
-    text = F.col("value").cast("string")
-    names = [*VEHICLE_FIELDS, "parsed"] if with_status else list(VEHICLE_FIELDS)
-    fields = json_object_fields(text, VEHICLE_FIELDS, flag="parsed" if with_status else None)
-    return messages.select(*keep, fields.alias("_p")).select(*keep, *[F.col("_p").getField(f).alias(f) for f in names])
+    flag = "parsed" if with_status else None
+    return with_json_fields(messages, VEHICLE_FIELDS, F.col("value").cast("string"), keep, flag)
 
 
 def match_latest(vehicles: DataFrame, latest: DataFrame) -> DataFrame:

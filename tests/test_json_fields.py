@@ -2,7 +2,7 @@
 
 import json
 
-from gavel.functions.json_fields import is_json_object, json_object_fields
+from gavel.functions.json_fields import with_json_fields
 from gavel.sources.json_lines import malformed_lines, parse_bid_lines
 
 # Made-up lines covering valid objects and many kinds of broken or non-object text.
@@ -31,14 +31,27 @@ def _python_fields(line):
 
 def test_matches_strict_python_reader(spark):
     df = spark.createDataFrame([(i, line) for i, line in enumerate(LINES)], "i INT, line STRING")
-    got = df.select("i", is_json_object("line").alias("ok"), json_object_fields("line", ["a"]).getField("a").alias("a"))
+    got = with_json_fields(df, ["a"], flag="ok")
+    assert got.count() == len(LINES)
     for row in got.collect():
         assert (row.ok, row.a) == _python_fields(LINES[row.i]), LINES[row.i]
 
 
 def test_null_line_is_not_an_object(spark):
     df = spark.createDataFrame([(None,)], "line STRING")
-    assert df.select(is_json_object("line")).first()[0] is False
+    assert with_json_fields(df, ["a"], flag="ok").collect() == [(None, False)]
+
+
+def test_each_line_is_parsed_once(spark, sf0001):
+    from gavel.plans import batch_files
+
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("from_json")
+
+    assert parses(batch_files.scan_bids_json(spark, sf0001)) == 1
+    assert parses(batch_files.bid_lines_malformed(spark, sf0001)) == 1
+    assert parses(batch_files.batch_file_report(spark, sf0001)) == 1
+    assert parses(batch_files.scheduled_rerank(spark, sf0001)) == 2  # bid lines and trader lines
 
 
 def test_bid_line_parsing_and_quarantine(spark):
