@@ -170,12 +170,14 @@ def top_traders_overall(distinct: DataFrame, pairs: DataFrame, n: int = DEFAULT_
     """Top ``n`` traders by total distinct bids among traders with a bridge row.
 
     ``orderBy().limit()`` plans as a per-partition top-k merged on one task, so
-    no more than ``n`` rows per partition ever move.
+    no more than ``n`` rows per partition ever move. The join is an inner one:
+    Spark moves a semi join ahead of the counting, where all bids of a busy
+    trader would meet in one task.
     """
     known = pairs.select("trader_id").distinct()
     top = (
         trader_bid_counts(distinct)
-        .join(known, "trader_id", "left_semi")
+        .join(known, "trader_id")
         .orderBy(F.col("bid_count").desc(), F.col("trader_id").desc())
         .limit(max(int(n), 0))
     )
@@ -321,10 +323,11 @@ def vehicle_category_scores(distinct: DataFrame, pairs: DataFrame, vehicles: Dat
 
     ``vehicles`` holds ``vehicle_id, category`` records, repeats allowed. Bids are
     counted per trader and vehicle category before the join with the traders' own
-    categories, so no busy trader's bids meet in one task.
+    categories, so no busy trader's bids meet in one task. (A semi join would be
+    moved ahead of the counting.)
     """
     counts = (
         distinct.select("trader_id", "vehicle_id").join(vehicle_categories(vehicles), "vehicle_id")
         .groupBy("trader_id", "category").agg(F.count(F.lit(1)).alias("category_value"))
     )
-    return counts.join(pairs.select("trader_id", "category"), ["trader_id", "category"], "left_semi")
+    return counts.join(pairs.select("trader_id", "category").distinct(), ["trader_id", "category"])

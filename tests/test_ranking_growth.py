@@ -3,6 +3,7 @@
 import pytest
 
 from gavel.operators import cleaning as cl
+from gavel.operators import ranking as rk
 from tests.helpers import uid
 
 BIDS = "bid_ts BIGINT, trader_id STRING, vehicle_id STRING"
@@ -23,6 +24,14 @@ def _plan(frame, capsys):
     return capsys.readouterr().out
 
 
+def test_a_busy_traders_bids_are_counted_before_they_meet(spark, large_tables, capsys):
+    bids = cl.distinct_bids(spark.createDataFrame([(1, uid(1), "a"), (2, uid(1), "a"), (2, uid(2), "a")], BIDS))
+    pairs = spark.createDataFrame([(uid(1), "SUV"), (uid(1), "Van")], PAIRS)
+    top = rk.top_traders_overall(bids, pairs)
+    assert "hashpartitioning(bid_ts" in _plan(top, capsys)
+    assert [tuple(row) for row in top.collect()] == [(uid(1), 2, 1)]
+
+
 @pytest.mark.parametrize("bits", [cl.MAP_BITS, 128])
 def test_missing_rows_without_a_shuffle_of_the_held_ones(spark, monkeypatch, large_tables, capsys, bits):
     monkeypatch.setattr(cl, "MAP_BITS", bits)  # with the small map many held rows meet a mark by chance
