@@ -32,6 +32,8 @@ from gavel.operators.cleaning import bridge_from_raw, distinct_bids_from_raw
 from gavel.sources.workspace import ensure_checkpoint_dir
 
 DEFAULT_TOP_N = 20
+#: Of a row of past runs, every so many are ranked in full.
+STRIDE = 16
 
 RANKED_COLUMNS = ["trader_id", "category", "category_value", "trader_rank"]
 
@@ -296,8 +298,12 @@ def rankings_over_time(
     Returns ``category, category_top_traders, processed_timestamp``. A run
     counts the distinct bids before its time (epoch seconds). Bids are counted
     per trader and run first; a running total then holds until the trader's next
-    bid. What is spread over the runs is one score for each trader, never a bid,
-    and the top-N cut applies before the shuffle.
+    bid.
+
+    Scores never fall, so whoever is behind the last listed trader of an earlier
+    run is not listed with the same score later. Every ``STRIDE``-th run is
+    therefore ranked first, and the runs up to the next one only rank the traders
+    who have reached its last place.
     """
     run = F.greatest(F.floor((F.col("bid_ts") - first_run) / every) + 1, F.lit(0)).cast("int")
     counts = distinct.where(F.col("bid_ts") < last_run).groupBy("trader_id", run.alias("run")).agg(F.count("*").alias("bids"))
@@ -305,11 +311,23 @@ def rankings_over_time(
     totals = counts.select(
         "trader_id",
         F.sum("bids").over(in_order).alias("category_value"),
-        F.sequence("run", F.lead("run", 1, (last_run - first_run) // every + 1).over(in_order) - 1).alias("runs"),
+        F.col("run").alias("from_run"),
+        (F.lead("run", 1, (last_run - first_run) // every + 1).over(in_order) - 1).alias("to_run"),
+    )
+    scores = pairs.join(totals, "trader_id")
+    stride = F.explode(F.expr(f"sequence(from_run div {STRIDE}, to_run div {STRIDE})")).alias("stride")
+    by_stride = scores.select("trader_id", "category", "category_value", "from_run", "to_run", stride)
+    at_start = by_stride.where(F.col("from_run") <= F.col("stride") * STRIDE)
+    last_places = (
+        rank_top_n(at_start.withColumn("category", F.struct("category", "stride")), n).where(F.col("trader_rank") == n)
+        .select("category.category", "category.stride", F.struct("category_value", "trader_id").alias("last_place"))
     )
-    scores = pairs.join(totals, "trader_id").withColumn("run", F.explode("runs"))
+    reached = F.col("last_place").isNull() | (F.struct("category_value", "trader_id") >= F.col("last_place"))
+    in_reach = by_stride.join(F.broadcast(last_places), ["category", "stride"], "left").where(reached)
+    first, last = F.greatest("from_run", F.col("stride") * STRIDE), F.least("to_run", F.col("stride") * STRIDE + STRIDE - 1)
+    runs = in_reach.select("trader_id", "category", "category_value", F.explode(F.sequence(first, last)).alias("run"))
     run_time = F.timestamp_seconds(F.col("run").cast("long") * every + first_run).alias("processed_timestamp")
-    lists = category_lists(rank_top_n(scores.withColumn("category", F.struct("category", run_time)), n))
+    lists = category_lists(rank_top_n(runs.withColumn("category", F.struct("category", run_time)), n))
     return lists.select("category.category", "category_top_traders", "category.processed_timestamp")
 
 

@@ -1,5 +1,8 @@
 """Ranking steps on large tables: what is shuffled, and how many rows are ranked."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from gavel.operators import cleaning as cl
@@ -40,3 +43,25 @@ def test_missing_rows_without_a_shuffle_of_the_held_ones(spark, monkeypatch, lar
     missing = cl.missing_rows(rows, held, cl.BID_KEY)
     assert "BroadcastHashJoin [_word" in _plan(missing, capsys)
     assert sorted(row.bid_ts for row in missing.collect()) == [i for i in range(250, 350) if i % 3 or i >= 300]
+
+
+def test_past_runs_rank_only_traders_within_reach(spark, monkeypatch):
+    pick, traders, runs = random.Random(5), 60, 50
+    rows = {(pick.randrange(-20, runs * 10), uid(int(traders * pick.random() ** 3)), "a") for _ in range(3000)}
+    pairs = [(uid(i), category) for i in range(traders) for category in ("SUV", "Van")[: 1 + i % 2]]
+    ranked, rank_top_n = [], rk.rank_top_n
+
+    def counted(scores, n):
+        ranked.append(scores.count())
+        return rank_top_n(scores, n)
+
+    monkeypatch.setattr(rk, "rank_top_n", counted)
+    found = rk.rankings_over_time(spark.createDataFrame(list(rows), BIDS), spark.createDataFrame(pairs, PAIRS), 0, (runs - 1) * 10, 10, n=3)
+    wanted = {}
+    for run in range(runs):
+        scores = Counter(trader for at, trader, _ in rows if at < run * 10)
+        for category in ("SUV", "Van"):
+            best = sorted(((scores[t], t) for t, c in pairs if c == category and t in scores), reverse=True)[:3]
+            wanted[run * 10, category] = "[" + ", ".join(t for _, t in best) + "]"
+    assert {(int(r.processed_timestamp.timestamp()), r.category): r.category_top_traders for r in found.collect()} == wanted
+    assert sum(ranked) < len(pairs) * runs / 3
