@@ -45,12 +45,13 @@ MAP_BITS = (1 << 27) - 39
 
 @dataclass
 class Stretches:
-    """Runs of neighbouring strings with the same seed: text number, first start, number of strings, seed and own hash."""
+    """Runs of neighbouring strings with the same seed: text number, first start, number of strings, seed, its offset and own hash."""
 
     owners: np.ndarray
     starts: np.ndarray
     counts: np.ndarray
     seeds: np.ndarray
+    offsets: np.ndarray
     hashes: np.ndarray
 
     def chosen(self, kept: np.ndarray) -> Stretches:
@@ -78,7 +79,8 @@ def stretches_of(texts: Sequence[bytes]) -> Stretches:
     first = starts[new]
     of = np.searchsorted(ends, first, "right")
     whole = hashed(first, first + counts + LENGTH - 1)
-    return Stretches(of, first - (ends - sizes)[of], counts, hashed(at[new], at[new] + SEED).view(np.int64), whole.view(np.int64))
+    at = at[new]
+    return Stretches(of, first - (ends - sizes)[of], counts, hashed(at, at + SEED).view(np.int64), at - first, whole.view(np.int64))
 
 
 def _in_map(values: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -100,11 +102,11 @@ def _map_of(values: DataFrame, value: Column) -> Broadcast[np.ndarray]:
 
 
 def _place_keys(doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return doc_ids ^ (starts << 32)
+    return doc_ids ^ (starts << 40)
 
 
 def _place_key() -> Column:
-    return F.col("doc_id").bitwiseXOR(F.shiftleft(F.col("start"), 32))
+    return F.col("doc_id").bitwiseXOR(F.shiftleft(F.col("start"), 40))
 
 
 def _scanned(docs: DataFrame, rows_of: Callable[[list[bytes], Stretches, np.ndarray], dict[str, Sequence]], schema: str) -> DataFrame:
@@ -142,38 +144,55 @@ def _first_copies(docs: DataFrame, seeds: Broadcast[np.ndarray]) -> DataFrame:
 
 
 def _merged_firsts(docs: DataFrame, compared: DataFrame) -> DataFrame:
-    """``doc_id, version, start, count``: runs of strings that the stretches ``compared`` hold for the first time."""
+    """``doc_id, version, start, count``: runs of strings that the stretches ``compared`` hold for the first time.
+
+    The map of places also lets some other stretches through. They do no harm
+    beside the first copies with their seed; those whose seed is not compared here
+    are left out. The seed's own bytes are the same in all stretches that could
+    be equal, so its hash stands for them.
+    """
     places = _map_of(compared, _place_key())
     bins = (compared.agg(F.sum(F.col("count") + LENGTH - 1)).first()[0] or 0) // BIN_BYTES + 1
 
     def rows(texts: list[bytes], found: Stretches, ids: np.ndarray) -> dict[str, Sequence]:
         found = found.chosen(_in_map(_place_keys(ids[found.owners], found.starts), places.value))
         ends = (found.starts + found.counts + LENGTH - 1).tolist()
-        parts = [texts[of][a:b] for of, a, b in zip(found.owners.tolist(), found.starts.tolist(), ends, strict=True)]
-        return {"of": found.owners, "start": found.starts, "seed": found.seeds, "part": parts}
-
-    def merge(stretches: pd.DataFrame) -> pd.DataFrame:
-        stretches = stretches.sort_values(["doc_id", "version", "start"])
-        sizes = stretches["part"].str.len().to_numpy()
+        seeds = (found.starts + found.offsets).tolist()
+        cuts = zip(found.owners.tolist(), found.starts.tolist(), seeds, ends, strict=True)
+        parts = [texts[of][a:at] + texts[of][at + SEED : b] for of, a, at, b in cuts]
+        return {"of": found.owners, "start": found.starts, "seed": found.seeds, "offset": found.offsets, "part": parts}
+
+    def merge(stretches: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
+        stretches = stretches[stretches["seed"].isin(seeds["seed"])].sort_values(["doc_id", "version", "start"])
+        if stretches.empty:
+            return pd.DataFrame({"doc_id": [], "version": [], "start": [], "count": []}, dtype="int64")
+        marks = np.repeat(stretches["seed"].to_numpy(), SEED // 8).tobytes()
+        cuts = zip(stretches["part"].tolist(), stretches["offset"].tolist(), range(0, len(marks), SEED), strict=True)
+        parts = [part[:at] + marks[i : i + SEED] + part[at:] for part, at, i in cuts]
+        sizes = np.array([len(part) for part in parts])
         begins = np.cumsum(sizes) - sizes
-        firsts = first_occurrences(stretches["part"].tolist(), LENGTH)
+        firsts = first_occurrences(parts, LENGTH)
         runs = np.flatnonzero(np.diff(firsts, prepend=-2) != 1)
         rows = np.searchsorted(begins, firsts[runs], "right") - 1
         own = stretches[["doc_id", "version", "start"]].iloc[rows]
         return own.assign(start=own["start"] + firsts[runs] - begins[rows], count=np.diff(np.append(runs, len(firsts))))
 
-    stretches = _scanned(docs, rows, "start long, seed long, part binary")
+    stretches = _scanned(docs, rows, "start long, seed long, offset int, part binary")
     tasks = min(bins, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))  # bins are small but take long
-    binned = stretches.withColumn("bin", F.pmod(F.xxhash64("seed"), F.lit(bins))).repartition(tasks, "bin")
-    return binned.groupBy("bin").applyInPandas(merge, "doc_id long, version int, start long, count long")
+    binned, seeds = (
+        rows.withColumn("bin", F.pmod(F.xxhash64("seed"), F.lit(bins))).repartition(tasks, "bin").groupBy("bin")
+        for rows in (stretches, compared.select("seed").distinct())
+    )
+    return binned.cogroup(seeds).applyInPandas(merge, "doc_id long, version int, start long, count long")
 
 
 def _single_firsts(docs: DataFrame, crowded: DataFrame) -> DataFrame:
     """As :func:`_merged_firsts`, for stretches whose strings are looked up one by one."""
     places = _map_of(crowded, _place_key())
+    seeds = np.array([row["seed"] for row in crowded.select("seed").distinct().toLocalIterator()], np.int64)  # each has many stretches
 
     def rows(texts: list[bytes], found: Stretches, ids: np.ndarray) -> dict[str, np.ndarray]:
-        found = found.chosen(_in_map(_place_keys(ids[found.owners], found.starts), places.value))
+        found = found.chosen(_in_map(_place_keys(ids[found.owners], found.starts), places.value) & np.isin(found.seeds, seeds))
         of = np.repeat(found.owners, found.counts)
         start = np.repeat(found.starts - np.cumsum(found.counts) + found.counts, found.counts) + np.arange(len(of))
         sizes = np.array([len(text) for text in texts])

@@ -68,3 +68,15 @@ def test_rows_with_one_id(spark):
     # the text repeats itself after ten bytes, so its first 110 bytes hold no earlier string but the rest do
     assert kept[0][0] == 0 and kept[1:] == [(4, 0), (4, len(other)), (4, len(other)), (9, 0)]
     assert without_repeats(spark.createDataFrame([], "doc_id BIGINT, text STRING")).count() == 0
+
+
+@pytest.mark.parametrize("crowded", [2000, 1])
+def test_copies_that_share_a_place_in_the_map_with_other_stretches(spark, monkeypatch, crowded):
+    monkeypatch.setattr(repeated_text, "CROWDED", crowded)
+    pick = random.Random(3)
+    rows = {}
+    for i in range(10):
+        own, shared = ("".join(pick.choices("abcdefghijklmnop", k=150)) for _ in range(2))
+        rows |= {i: own, 100 + i: "y" + shared, 200 + i: "z" + shared, 100 + i + repeated_text.MAP_BITS: own}
+    found = without_repeats(spark.createDataFrame(list(rows.items()), "doc_id BIGINT, text STRING")).orderBy("doc_id").collect()
+    assert [(bytes(r.kept), len(r.removed_starts)) for r in found] == _plain([text.encode() for _, text in sorted(rows.items())], 100)
