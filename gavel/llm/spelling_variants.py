@@ -7,6 +7,9 @@ neighbourhood is short enough to be written out and joined with the reduced
 vocabulary. The words that meet this way are verified on their original letters.
 
 A reduced word is an integer, four bits for each of its last 15 letters.
+
+Tables of words are joined by sorting both sides. They are small when stored, and
+Spark would otherwise gather whole vocabularies in the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -123,7 +126,7 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     shared = vocabulary.sparkSession.sparkContext.broadcast(_map_of(coded))
     around = F.pandas_udf(lambda words: pd.Series(neighbourhoods(words.tolist(), shared.value)), "array<long>")
     reached = coded.select("word", F.explode(around("word")).alias("code"))
-    met = reached.join(coded.select("code", F.col("word").alias("near"), F.col("n").alias("near_n")), "code")
+    met = reached.hint("merge").join(coded.select("code", F.col("word").alias("near"), F.col("n").alias("near_n")), "code")
     return met.where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
 
 
@@ -142,14 +145,14 @@ def spelling_variants(vocabulary: DataFrame, ratio: int = 2) -> DataFrame:
     )
     likely = -F.col("best.less") >= ratio * F.col("n")
     formed = staged(
-        vocabulary.join(best, "word", "left").select(
+        vocabulary.hint("merge").join(best, "word", "left").select(
             "word", F.when(likely, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
             F.when(likely, -F.col("best.less")).alias("form_n"),
         ),
         "word-forms",
     )
     roots = _roots(formed.where("form is not null").select("word", F.col("form").alias("root")))
-    return formed.join(roots, "word", "left").select(
+    return formed.hint("merge").join(roots, "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
 
@@ -161,7 +164,7 @@ def _roots(steps: DataFrame) -> DataFrame:
     """
     while True:
         further = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = staged(steps.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "roots")
+        moved = staged(steps.hint("merge").join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "roots")
         steps = moved.select("word", "root")
         if moved.where("next is not null").isEmpty():
             return steps

@@ -57,3 +57,11 @@ def test_words_of_odd_texts(spark):
     words = words_of(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"))
     assert Counter(map(tuple, words.collect())) == {(1, "Été"): 1, (1, "ÉtÉ"): 1, (1, "strasse"): 3, (1, "x"): 1, (1, "y"): 1, (3, "strasse"): 2}
     assert [tuple(r) for r in vocabulary_of(words).collect()] == [("strasse", 5)]
+
+
+def test_no_vocabulary_is_gathered_in_the_driver(spark, capsys):
+    frame = spark.createDataFrame([("aabaa", 3), ("aaaa", 9)], "word STRING, n BIGINT")
+    for found in (near_words(frame), spelling_variants(frame)):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
