@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from gavel.llm import repeated_text, transform_merge
@@ -80,3 +81,9 @@ def test_copies_that_share_a_place_in_the_map_with_other_stretches(spark, monkey
         rows |= {i: own, 100 + i: "y" + shared, 200 + i: "z" + shared, 100 + i + repeated_text.MAP_BITS: own}
     found = without_repeats(spark.createDataFrame(list(rows.items()), "doc_id BIGINT, text STRING")).orderBy("doc_id").collect()
     assert [(bytes(r.kept), len(r.removed_starts)) for r in found] == _plain([text.encode() for _, text in sorted(rows.items())], 100)
+
+
+def test_stretches_of_neighbouring_documents_have_places_of_their_own():
+    ids, starts = (part.ravel() for part in np.meshgrid(np.arange(3000), np.arange(200)))
+    places = repeated_text._place_keys(ids, starts) % repeated_text.MAP_BITS
+    assert len(np.unique(places)) > 0.99 * len(places)
