@@ -39,8 +39,12 @@ SEED = 32
 BIN_BYTES = 1 << 18
 #: A seed with more different stretches than this has its strings looked up one by one.
 CROWDED = 1 << 15
-#: Bits of the maps of seeds and places, a prime number; each map takes 16 MB.
+#: Bits of the maps of seeds, places and strings, a prime number; such a map takes 16 MB.
 MAP_BITS = (1 << 27) - 39
+#: Maps of many values take the first of these sizes with room for them, at most 128 MB.
+LARGER_MAPS = ((1 << 28) - 57, (1 << 29) - 3, (1 << 30) - 35)
+#: Bits for each value, so that few others are found in a map by chance.
+SPREAD = 16
 
 
 @dataclass
@@ -83,22 +87,37 @@ def stretches_of(texts: Sequence[bytes]) -> Stretches:
     return Stretches(of, first - (ends - sizes)[of], counts, hashed(at, at + SEED).view(np.int64), at - first, whole.view(np.int64))
 
 
-def _in_map(values: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    place = values % MAP_BITS
-    return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+@dataclass
+class BitMap:
+    """A set of numbers as a bitmap: holds all of them, and by chance a few others."""
+
+    size: int
+    bits: np.ndarray
+
+    def holds(self, values: np.ndarray) -> np.ndarray:
+        place = values % self.size
+        return (self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
 
-def _map_of(values: DataFrame, value: Column) -> Broadcast[np.ndarray]:
-    """A bitmap of fixed size that holds every ``value`` of the rows, and by chance others, sent to all tasks."""
-    place = F.pmod(value, F.lit(MAP_BITS)) + 1
+def _map_of(values: DataFrame, value: Column) -> Broadcast[BitMap]:
+    """A bitmap of every ``value`` of the rows, sent to all tasks. The rows are read twice."""
+    wanted = SPREAD * values.count()
+    size = next((size for size in (MAP_BITS, *LARGER_MAPS) if size >= wanted), LARGER_MAPS[-1])
+    place = F.pmod(value, F.lit(size)) + 1
     parts = values.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
     )
-    present = np.zeros((MAP_BITS >> 3) + (1 << 12), np.uint8)
+    present = np.zeros((size >> 3) + (1 << 12), np.uint8)
     for row in parts.toLocalIterator():
         bits = np.frombuffer(row["bits"], np.uint8)
         present[(row["part"] - 1) * len(bits) :][: len(bits)] = bits
-    return values.sparkSession.sparkContext.broadcast(present)
+    return values.sparkSession.sparkContext.broadcast(BitMap(size, present))
+
+
+def _recurring(values: DataFrame, name: str) -> Broadcast[BitMap]:
+    """A map of the numbers in column ``name`` that occur in several rows."""
+    several = values.groupBy(name).agg(F.count("*").alias("n")).where("n > 1").select(name)
+    return _map_of(staged(several, f"recurring-{name}s"), F.col(name))
 
 
 def _place_keys(doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -126,14 +145,14 @@ def _scanned(docs: DataFrame, rows_of: Callable[[list[bytes], Stretches, np.ndar
     return docs.mapInPandas(scan, f"doc_id long, version int, {schema}")
 
 
-def _first_copies(docs: DataFrame, seeds: Broadcast[np.ndarray]) -> DataFrame:
+def _first_copies(docs: DataFrame, seeds: Broadcast[BitMap]) -> DataFrame:
     """The first of every kind of equal stretches whose seed occurs again: ``doc_id, version, start, count, seed, n``.
 
     ``n`` is the number of different stretches with that seed, null if there is no other.
     """
 
     def rows(texts: list[bytes], found: Stretches, ids: np.ndarray) -> dict[str, np.ndarray]:
-        found = found.chosen(_in_map(found.seeds, seeds.value))
+        found = found.chosen(seeds.value.holds(found.seeds))
         return {"of": found.owners, "start": found.starts, "count": found.counts, "seed": found.seeds, "hash": found.hashes}
 
     repeated = _scanned(docs, rows, "start long, count long, seed long, hash long")
@@ -143,7 +162,7 @@ def _first_copies(docs: DataFrame, seeds: Broadcast[np.ndarray]) -> DataFrame:
     return staged(firsts.join(several, "seed", "left").select("doc_id", "version", "start", "count", "seed", "n"), "stretches")
 
 
-def _merged_firsts(docs: DataFrame, compared: DataFrame) -> DataFrame:
+def _merged_firsts(docs: DataFrame, compared: DataFrame, seeds_again: Broadcast[BitMap]) -> DataFrame:
     """``doc_id, version, start, count``: runs of strings that the stretches ``compared`` hold for the first time.
 
     The map of places also lets some other stretches through. They do no harm
@@ -155,7 +174,8 @@ def _merged_firsts(docs: DataFrame, compared: DataFrame) -> DataFrame:
     bins = (compared.agg(F.sum(F.col("count") + LENGTH - 1)).first()[0] or 0) // BIN_BYTES + 1
 
     def rows(texts: list[bytes], found: Stretches, ids: np.ndarray) -> dict[str, Sequence]:
-        found = found.chosen(_in_map(_place_keys(ids[found.owners], found.starts), places.value))
+        found = found.chosen(seeds_again.value.holds(found.seeds))
+        found = found.chosen(places.value.holds(_place_keys(ids[found.owners], found.starts)))
         ends = (found.starts + found.counts + LENGTH - 1).tolist()
         seeds = (found.starts + found.offsets).tolist()
         cuts = zip(found.owners.tolist(), found.starts.tolist(), seeds, ends, strict=True)
@@ -187,23 +207,40 @@ def _merged_firsts(docs: DataFrame, compared: DataFrame) -> DataFrame:
 
 
 def _single_firsts(docs: DataFrame, crowded: DataFrame) -> DataFrame:
-    """As :func:`_merged_firsts`, for stretches whose strings are looked up one by one."""
+    """As :func:`_merged_firsts`, for stretches whose strings are looked up one by one.
+
+    Most of these strings occur nowhere else. Only their hashes are counted;
+    neighbours among them go on as one run.
+    """
     places = _map_of(crowded, _place_key())
     seeds = np.array([row["seed"] for row in crowded.select("seed").distinct().toLocalIterator()], np.int64)  # each has many stretches
 
-    def rows(texts: list[bytes], found: Stretches, ids: np.ndarray) -> dict[str, np.ndarray]:
-        found = found.chosen(_in_map(_place_keys(ids[found.owners], found.starts), places.value) & np.isin(found.seeds, seeds))
+    def strings(texts: list[bytes], found: Stretches, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, Callable]:
+        """Text number, start in the text and start in all ``texts`` of each string, and the hasher of their bytes."""
+        found = found.chosen(np.isin(found.seeds, seeds))
+        found = found.chosen(places.value.holds(_place_keys(ids[found.owners], found.starts)))
         of = np.repeat(found.owners, found.counts)
         start = np.repeat(found.starts - np.cumsum(found.counts) + found.counts, found.counts) + np.arange(len(of))
         sizes = np.array([len(text) for text in texts])
-        at, half = start + (np.cumsum(sizes) - sizes)[of], LENGTH // 2
-        hashed = stretch_hasher(np.frombuffer(b"".join(texts), np.uint8))
-        head, tail = hashed(at, at + half), hashed(at + half, at + LENGTH)
-        return {"of": of, "start": start, "head": head.view(np.int64), "tail": tail.view(np.int64)}
+        return of, start, start + (np.cumsum(sizes) - sizes)[of], stretch_hasher(np.frombuffer(b"".join(texts), np.uint8))
+
+    def hashes(texts: list[bytes], found: Stretches, ids: np.ndarray) -> dict[str, np.ndarray]:
+        of, _, at, hashed = strings(texts, found, ids)
+        return {"of": of, "string": hashed(at, at + LENGTH).view(np.int64)}
+
+    recurring = _recurring(_scanned(docs, hashes, "string long"), "string")
+
+    def rows(texts: list[bytes], found: Stretches, ids: np.ndarray) -> dict[str, np.ndarray]:
+        of, start, at, hashed = strings(texts, found, ids)
+        alone = ~recurring.value.holds(hashed(at, at + LENGTH).view(np.int64))
+        runs = np.flatnonzero(~alone | ~np.append(False, alone[:-1])[: len(at)] | (np.diff(at, prepend=-2) != 1))
+        of, start, at, half = of[runs], start[runs], at[runs], LENGTH // 2
+        head, tail = hashed(at, at + half).view(np.int64), hashed(at + half, at + LENGTH).view(np.int64)
+        return {"of": of, "start": start, "count": np.diff(np.append(runs, len(alone))), "head": head, "tail": tail}
 
-    strings = _scanned(docs, rows, "start long, head long, tail long")
-    firsts = strings.groupBy("head", "tail").agg(F.min(F.struct("doc_id", "version", "start")).alias("first"))
-    return firsts.select("first.*", F.lit(1).cast("long").alias("count"))
+    found = _scanned(docs, rows, "start long, count long, head long, tail long")
+    firsts = found.groupBy("head", "tail", "count").agg(F.min(F.struct("doc_id", "version", "start")).alias("first"))
+    return firsts.select("first.*", "count")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -220,10 +257,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     smallest = F.lit(-(1 << 63))
     docs = docs.select(F.coalesce("doc_id", smallest).alias("doc_id"), F.hash("text").alias("version"), "text")
     all_seeds = _scanned(docs, lambda texts, found, ids: {"of": found.owners, "seed": found.seeds}, "seed long")
-    seeds = _map_of(all_seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1"), F.col("seed"))
+    seeds = _recurring(all_seeds, "seed")
     firsts = _first_copies(docs, seeds)
     kept = firsts.where("n is null").select("doc_id", "version", "start", "count")
-    kept = kept.unionByName(_merged_firsts(docs, firsts.where(F.col("n") <= CROWDED)))
+    kept = kept.unionByName(_merged_firsts(docs, firsts.where(F.col("n") <= CROWDED), seeds))
     crowded = firsts.where(F.col("n") > CROWDED)
     if not crowded.isEmpty():
         kept = kept.unionByName(_single_firsts(docs, crowded))
@@ -240,13 +277,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     return texts.mapInPandas(cut, schema).withColumn("doc_id", F.nullif("doc_id", smallest))
 
 
-def _cut(texts: list[bytes], starts: list[np.ndarray | None], counts: list[np.ndarray | None], seeds: np.ndarray) -> pd.DataFrame:
+def _cut(texts: list[bytes], starts: list[np.ndarray | None], counts: list[np.ndarray | None], seeds: BitMap) -> pd.DataFrame:
     """The texts without their repeats: strings that are not in ``starts`` although their seed occurs again."""
     sizes = np.array([len(text) for text in texts], np.int64)
     begins = np.cumsum(sizes) - sizes
     change = np.zeros(int(sizes.sum()) + 1, np.int64)
     found = stretches_of(texts)
-    found = found.chosen(_in_map(found.seeds, seeds))
+    found = found.chosen(seeds.holds(found.seeds))
     first = begins[found.owners] + found.starts
     np.add.at(change, first, 1)
     np.add.at(change, first + found.counts, -1)

@@ -87,3 +87,26 @@ def test_stretches_of_neighbouring_documents_have_places_of_their_own():
     ids, starts = (part.ravel() for part in np.meshgrid(np.arange(3000), np.arange(200)))
     places = repeated_text._place_keys(ids, starts) % repeated_text.MAP_BITS
     assert len(np.unique(places)) > 0.99 * len(places)
+
+
+def test_maps_grow_with_their_values(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "MAP_BITS", 4999)
+    monkeypatch.setattr(repeated_text, "LARGER_MAPS", (39989, 79999))
+    values = spark.range(-1000, 1000)
+    found = repeated_text._map_of(values, values["id"] * 7919).value
+    assert found.holds(np.arange(-1000, 1000) * 7919).all()
+    assert found.holds(np.random.default_rng(5).integers(10**9, 10**12, 10_000)).mean() < 0.1
+
+
+def test_single_strings_that_occur_once_stay_in_runs(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "CROWDED", 1)
+    found = []
+    look_up = repeated_text._single_firsts
+    monkeypatch.setattr(repeated_text, "_single_firsts", lambda *rest: found.append(look_up(*rest)) or found[0])
+    pick = random.Random(4)
+    common = "".join(pick.choices("abcdefghijklmnop", k=60))
+    texts = ["".join(pick.choices("qrstuvwxyz", k=70)) + common + "".join(pick.choices("qrstuvwxyz", k=70)) for _ in range(30)]
+    kept = without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING").coalesce(1)).collect()
+    assert sorted(bytes(r.kept).decode() for r in kept) == sorted(texts)
+    runs = found[0].collect()
+    assert sum(r["count"] for r in runs) > 10 * len(runs) > 0
